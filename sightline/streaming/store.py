@@ -53,6 +53,16 @@ class LoadStore:
     def read(self, table: str, load: int) -> DataFrame:
         return self.spark.read.parquet(self._path(table, load))
 
+    def write_partitioned(self, table: str, load: int, df: DataFrame, column: str) -> None:
+        """Write the load's folder split by ``column``, so readers prune to one side."""
+        df.write.mode("overwrite").partitionBy(column).parquet(self._path(table, load))
+
+    def read_windows(self, load: int, closed: bool) -> DataFrame:
+        """Window rows of ``load`` that closed in it (``closed``) or are still open."""
+        schema = "_start bigint, geographical_location_oid bigint, item_name string, item_count bigint, closed boolean"
+        df = self.spark.read.schema(schema).parquet(self._path("windows", load))
+        return df.where(F.col("closed") == F.lit(bool(closed))).drop("closed")
+
     def history(self, table: str, upto: int) -> DataFrame:
         """Union of the table's committed load folders up to ``upto``, without the load column.
 
