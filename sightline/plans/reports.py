@@ -517,6 +517,17 @@ def item_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return Q.item_name_variants(Tables(spark, folder).detections)
 
 
+ITEM_NAME_VARIANTS_SQL = """
+WITH per AS (
+  SELECT item_name, count(*)::BIGINT AS row_count,
+         lower(regexp_replace(trim(nfc_normalize(item_name)), '\\s+', ' ', 'g')) AS normalized_name
+  FROM detections WHERE item_name IS NOT NULL GROUP BY item_name
+)
+SELECT normalized_name, item_name, row_count FROM per
+QUALIFY count(*) OVER (PARTITION BY normalized_name) > 1
+"""
+
+
 def duplicate_shard_reports(spark: SparkSession, folder: str) -> DataFrame:
     return C.duplicate_shard_reports(Tables(spark, folder).shard_counts)
 
