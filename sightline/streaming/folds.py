@@ -67,8 +67,8 @@ def window_starts(ts_ms, width_ms: int, slide_ms: int):
 class WindowedCounts:
     """Counts of first deliveries per (event-time window, location, item) under a watermark.
 
-    State per committed batch: the running maximum event time (``marks``), the
-    deduplicated rows kept so far (``seen``), late rows (``late``) and the
+    State per committed batch: the running maximum event time (stored with the
+    commit), the deduplicated rows kept so far (``seen``), late rows (``late``) and the
     window table (``windows``), partitioned into windows that closed in this
     batch and windows still open. With ``locations``, closed windows are also
     ranked and the top ``x`` per (window, known location) is emitted
@@ -92,10 +92,7 @@ class WindowedCounts:
         self.x = x
 
     def _previous_max(self, last: int | None) -> int | None:
-        if last is None:
-            return None
-        value = self.store.read("marks", last).first()[0]
-        return None if value is None else int(value)
+        return None if last is None else self.store.committed_value(last, "max_event_ms")
 
     def apply(self, batch: int, rows: DataFrame) -> bool:
         store = self.store
@@ -134,7 +131,6 @@ class WindowedCounts:
         batch_max = rows.agg(F.max(TS)).first()[0]
         candidates = [v for v in (previous_max, batch_max) if v is not None]
         new_max = max(candidates) if candidates else None
-        store.write("marks", batch, self.spark.range(1).select(F.lit(new_max).cast("bigint").alias("max_ts")))
         new_watermark = None if new_max is None else new_max - self.delay_ms
 
         starts = window_starts(F.col(TS), self.width_ms, self.slide_ms)
@@ -160,7 +156,7 @@ class WindowedCounts:
         store.write_partitioned("windows", batch, delta.withColumn("closed", closes), "closed")
         if self.locations is not None:
             store.write("ranked", batch, self._rank(store.read_windows(batch, closed=True)))
-        store.commit(batch)
+        store.commit(batch, {"max_event_ms": new_max})
         return True
 
     @property

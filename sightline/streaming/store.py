@@ -28,6 +28,7 @@ class LoadStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._committed: list[int] | None = None
+        self._values: dict[int, dict[str, int | None]] = {}
 
     def _path(self, table: str, load: int | None = None) -> str:
         base = f"{self.root}/{table}"
@@ -76,10 +77,21 @@ class LoadStore:
         df = self.spark.read.parquet(self._path(table))
         return df.where(F.col(LOAD) <= F.lit(int(upto)))
 
-    def commit(self, load: int) -> None:
-        marker = self.spark.range(1).select(F.lit(True).alias("committed"))
+    def commit(self, load: int, values: dict[str, int | None] | None = None) -> None:
+        """Mark ``load`` committed, storing small per-load ``values`` (bigint) in the marker."""
+        extra = [F.lit(v).cast("bigint").alias(k) for k, v in (values or {}).items()]
+        marker = self.spark.range(1).select(F.lit(True).alias("committed"), *extra)
         marker.write.mode("overwrite").parquet(self._path("commits", load))
         self._committed = sorted({*self.committed(), int(load)})
+        self._values[int(load)] = dict(values or {})
+
+    def committed_value(self, load: int, name: str) -> int | None:
+        """A value stored with the commit of ``load`` (read from the marker after a restart)."""
+        if int(load) not in self._values:
+            row = self.read("commits", load).first()
+            self._values[int(load)] = {k: row[k] for k in row.asDict() if k != "committed"}
+        value = self._values[int(load)].get(name)
+        return None if value is None else int(value)
 
     def check_order(self, load: int) -> bool:
         """True when ``load`` is still to apply; False when already committed.
