@@ -75,9 +75,18 @@ def batch_quality_profile(detections: DataFrame, batches: DataFrame, delay_ms: i
         F.sum(F.col(DET).isNull().cast("bigint")).alias("null_id_rows"),
         F.sum(F.col(TS).isNull().cast("bigint")).alias("null_time_rows"),
     )
-    # First batch of every id, and whether the first load already had it.
+    # First batch of every id, and whether the first load already had it. Only
+    # detection ids that occur in the batches matter, so the detections are
+    # semi-joined to the batch ids before their ids are made distinct: when the
+    # batch ids fit a broadcast, the large table is only scanned and probed.
     id_batches = batches.where(F.col(DET).isNotNull()).select(DET, BATCH).distinct()
-    loaded = detections.select(DET).where(F.col(DET).isNotNull()).distinct().withColumn("_loaded", F.lit(True))
+    batch_ids = id_batches.select(DET).distinct()
+    loaded = (
+        detections.select(DET)
+        .join(batch_ids, DET, "left_semi")
+        .distinct()
+        .withColumn("_loaded", F.lit(True))
+    )
     status = (
         id_batches.withColumn("_first", F.min(BATCH).over(Window.partitionBy(DET)))
         .join(loaded, DET, "left")

@@ -105,3 +105,34 @@ def test_declared_batch_schema(spark, sf001):
     df = scan_detection_batches(spark, sf001)
     assert dict(df.dtypes)["received_at"] == "timestamp"
     assert isinstance(df.schema["batch_id"].dataType, T.LongType)
+
+
+def test_quarantine_job_splits_the_input(spark, scratch):
+    from helpers import full_detections
+
+    from sightline.plans.quarantine_job import run_quarantine
+
+    rows = [
+        (1, 101, 1, "a", 5),
+        (None, 102, 2, "b", 6),
+        (1, 103, None, None, 7),
+        (1, 104, 4, None, None),
+        (1, 105, 5, "c", None),
+        (1, 101, 1, "a", 5),
+    ]
+    src = f"{scratch}/d"
+    full_detections(spark, rows).write.parquet(src)
+    bad_n, good_n = run_quarantine(spark, src, f"{scratch}/q", f"{scratch}/c")
+    assert (bad_n, good_n) == (4, 2)
+    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{scratch}/q").collect())
+    assert reasons == ["null_detection_oid", "null_item", "null_location", "null_time"]
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/c").collect())) == [rows[0], rows[0]]
+
+
+def test_ranking_job_writes_orphans_beside_the_ranking(spark, scratch):
+    det, loc = f"{scratch}/d", f"{scratch}/l"
+    detections(spark, [(1, 1, "a"), (None, 2, "b"), (7, 3, "c")]).write.parquet(det)
+    locations(spark, [(1, "p")]).write.parquet(loc)
+    run_ranking_job(spark, det, loc, f"{scratch}/out", 5, orphans_path=f"{scratch}/orphans")
+    got = sorted((r["detection_oid"], r["reason"]) for r in spark.read.parquet(f"{scratch}/orphans").collect())
+    assert got == [(2, "null_location"), (3, "unknown_location")]
