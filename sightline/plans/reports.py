@@ -304,7 +304,7 @@ edge AS (
 
 def busiest_locations(spark: SparkSession, folder: str, x: int = 10) -> DataFrame:
     t = Tables(spark, folder)
-    return R.busiest_locations(known_counts(t), L.unique_locations(t.locations), x)
+    return R.busiest_locations(known_counts(t), t.locations, x)
 
 
 BUSIEST_LOCATIONS_SQL = _with(
