@@ -21,7 +21,9 @@ def rows(df):
 
 @pytest.fixture(scope="module")
 def known(spark, sf01):
-    return P.known_counts(Tables(spark, sf01)).cache()
+    cached = P.known_counts(Tables(spark, sf01)).cache()
+    yield cached
+    cached.unpersist()
 
 
 @pytest.mark.parametrize("buckets", [1, 2, 7, 10, 64])

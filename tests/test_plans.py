@@ -8,6 +8,7 @@ from sightline.plans import reports as P
 
 
 def plan_text(df) -> str:
+    df.sparkSession.catalog.clearCache()
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 

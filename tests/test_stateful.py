@@ -135,3 +135,37 @@ def test_stream_windows_watermark_and_late_rows(spark, scratch):
     assert all(r[2] != "cat" for r in got)  # the late row is not counted
     # Ids 10, 11, the null id, 12, 14, 15 and 17 once each; 13 is late and 16 has no time.
     assert sum(r[3] for r in got) == 7
+
+
+def test_feed_is_read_one_batch_per_trigger_in_order(spark, scratch):
+    from sightline.streaming.source import read_batch_stream, run_until_drained
+
+    feed = write_feed(spark, f"{scratch}/feed", [1, 2, 3], time.time() - 100)
+    seen: list[list[int]] = []
+
+    def record(micro_batch, epoch_id):
+        seen.append(sorted(int(r[0]) for r in micro_batch.select(BATCH).distinct().collect()))
+
+    run_until_drained(read_batch_stream(spark, feed), record, f"{scratch}/ckpt")
+    assert seen == [[1], [2], [3]]
+    union = spark.read.schema(BATCH_SCHEMA).parquet(feed)
+    assert union.count() == len(feed_rows())
+
+
+def test_windowed_stream_restart_matches_one_run(spark, scratch):
+    now = time.time() - 100
+    feed = write_feed(spark, f"{scratch}/feed", [1], now)
+    work = f"{scratch}/work"
+    S.stream_hourly_top_items(spark, feed, locations_path(spark, scratch), work)
+    write_feed(spark, f"{scratch}/feed", [2, 3], now)
+    resumed = rows(S.stream_hourly_top_items(spark, feed, locations_path(spark, scratch), work))
+    fresh = rows(S.stream_hourly_top_items(spark, feed, locations_path(spark, scratch), f"{scratch}/fresh"))
+    assert resumed == fresh
+    assert all(r[1] in (1, 2) for r in fresh)  # location 9 is unknown
+
+
+def locations_path(spark, scratch):
+    path = f"{scratch}/locations"
+    if not os.path.exists(path):
+        locations(spark, [(1, "p"), (2, "q"), (2, "q annex")]).write.parquet(path)
+    return path
