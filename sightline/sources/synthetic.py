@@ -65,13 +65,14 @@ def generate_detections(
     window_days: int = 30,
     seed: int = 1,
     partitions: int | None = None,
+    first_location: int = 1,
 ) -> DataFrame:
-    """``rows`` detections with ids 1..rows, uniform location, camera and item, and a time
-    within ``window_days`` before ``as_of_ms`` (64-bit arithmetic)."""
+    """``rows`` detections with ids 1..rows, uniform location (``first_location`` onwards),
+    camera and item, and a time within ``window_days`` before ``as_of_ms`` (64-bit arithmetic)."""
     ids = spark.range(1, int(rows) + 1, numPartitions=partitions).select(F.col("id"))
     rid = F.col("id")
     return ids.select(
-        (draw(seed, "location", rid, locations) + 1).alias(LOC),
+        (draw(seed, "location", rid, locations) + F.lit(int(first_location))).alias(LOC),
         (draw(seed, "camera", rid, cameras) + 1).alias(CAM),
         rid.alias(DET),
         pick(items, draw(seed, "item", rid, len(items))).alias(ITEM),
@@ -80,9 +81,9 @@ def generate_detections(
 
 
 def generate_locations(
-    spark: SparkSession, rows: int, seed: int = 42, partitions: int | None = None
+    spark: SparkSession, rows: int, seed: int = 42, partitions: int | None = None, first_id: int = 1
 ) -> DataFrame:
-    """``rows`` locations with ids 1..rows and addresses
+    """``rows`` locations with ids ``first_id`` onwards and addresses
     ``<1..999> <area> <street type>[ #<01..20>-<001..999>], <city> <100000..899999>``."""
     ids = spark.range(1, int(rows) + 1, numPartitions=partitions).select(F.col("id"))
     rid = F.col("id")
@@ -103,7 +104,7 @@ def generate_locations(
         pick(CITIES, draw(seed, "city", rid, len(CITIES))),
         draw(seed, "postcode", rid, 800_000) + 100_000,
     )
-    return ids.select(rid.alias(LOC), address.alias(NAME))
+    return ids.select((rid + F.lit(int(first_id) - 1)).alias(LOC), address.alias(NAME))
 
 
 def generate_job(
@@ -120,3 +121,37 @@ def generate_job(
     generate_detections(spark, detection_rows, **options).write.mode("overwrite").parquet(det_path)
     generate_locations(spark, location_rows).write.mode("overwrite").parquet(loc_path)
     return det_path, loc_path
+
+
+def _sql_list(words: Sequence[str]) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
+def _sql_draw(seed: int, tag: str, bound: str) -> str:
+    return f"(('0x' || substr(md5('{seed}:{tag}:' || id::VARCHAR), 1, 15))::BIGINT % ({bound}))"
+
+
+# The generators in SQL over a range of row ids, with the default parameters.
+DETECTIONS_SQL_TEMPLATE = f"""
+SELECT {_sql_draw(1, "location", "{locations}")} + {{first_location}} AS geographical_location_oid,
+       {_sql_draw(1, "camera", "5000")} + 1 AS video_camera_oid,
+       id AS detection_oid,
+       list_extract({_sql_list(ITEMS)}, ({_sql_draw(1, "item", str(len(ITEMS)))} + 1)::INTEGER) AS item_name,
+       1796083200000 - {_sql_draw(1, "time", str(30 * DAY_MS))} AS timestamp_detected
+FROM (SELECT unnest(range(1, {{rows}} + 1)) AS id)
+"""
+
+LOCATIONS_SQL_TEMPLATE = f"""
+SELECT id + {{first_id}} - 1 AS geographical_location_oid,
+       printf('%d %s %s%s, %s %d',
+         {_sql_draw(42, "number", "999")} + 1,
+         list_extract({_sql_list(AREAS)}, ({_sql_draw(42, "area", str(len(AREAS)))} + 1)::INTEGER),
+         list_extract({_sql_list(STREET_TYPES)}, ({_sql_draw(42, "street", str(len(STREET_TYPES)))} + 1)::INTEGER),
+         CASE WHEN {_sql_draw(42, "has_unit", "2")} = 1
+              THEN printf(' #%02d-%03d', ({_sql_draw(42, "floor", "20")} + 1)::INTEGER,
+                          ({_sql_draw(42, "unit", "999")} + 1)::INTEGER)
+              ELSE '' END,
+         list_extract({_sql_list(CITIES)}, ({_sql_draw(42, "city", str(len(CITIES)))} + 1)::INTEGER),
+         {_sql_draw(42, "postcode", "800000")} + 100000) AS geographical_location
+FROM (SELECT unnest(range(1, {{rows}} + 1)) AS id)
+"""

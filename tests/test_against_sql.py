@@ -7,6 +7,7 @@ from conftest import assert_same, duck
 
 from sightline.plans import incremental as I
 from sightline.plans import reports as P
+from sightline.plans import twins as G
 
 REPORTS = sorted(
     name[: -len("_SQL")].lower()
@@ -38,3 +39,8 @@ def test_report_matches_sql_on_dirty_tables(spark, odd, duck_odd, name):
 @pytest.mark.parametrize("name", ["incremental_item_counts", "incremental_ranking_job", "incremental_rank_changes"])
 def test_incremental_matches_sql(spark, sf001, name):
     assert_same(getattr(I, name)(spark, sf001), duck(sf001), getattr(I, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("name", ["generate_detections", "generate_locations", "generate_job"])
+def test_twins_match_sql(spark, sf001, name):
+    assert_same(getattr(G, name)(spark, sf001), duck(sf001), getattr(G, name.upper() + "_SQL"))
