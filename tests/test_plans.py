@@ -36,3 +36,16 @@ def test_period_filter_reaches_the_scan(spark, sf01):
 def test_global_reports_use_top_k_not_a_global_sort(spark, sf01):
     for df in (P.global_top_items(spark, sf01), P.busiest_locations(spark, sf01)):
         assert "TakeOrderedAndProject" in plan_text(df)
+
+
+def test_large_location_table_falls_back_to_a_sort_merge_join_on_counts(spark, sf01):
+    """When the location side is over the broadcast size limit, the join moves to the count table
+    and shares the ranking's partitioning: still three shuffles of detection-derived data."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(P.top_x_items(spark, sf01))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text and "BroadcastExchange" not in text
+    exchanges = set(re.findall(r"\bExchange \((\d+)\)", text))
+    assert len(exchanges) == 4  # id, (location, item), location for the join and ranking; location ids
