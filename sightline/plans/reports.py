@@ -102,8 +102,8 @@ def scan_detection_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SCAN_DETECTION_BATCHES_SQL = """
-SELECT batch_id, received_at, geographical_location_oid, video_camera_oid, detection_oid,
-       item_name, timestamp_detected
+SELECT batch_id, timezone('UTC', received_at) AS received_at, geographical_location_oid, video_camera_oid,
+       detection_oid, item_name, timestamp_detected
 FROM detection_batches
 """
 
