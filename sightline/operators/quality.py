@@ -34,6 +34,29 @@ def split_quarantine(detections: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad, good
 
 
+# Event times before this instant (2000-01-01T00:00:00Z) come from a camera whose clock was reset.
+RESET_CLOCK_BEFORE_MS = 946_684_800_000
+
+
+def camera_clock_faults(detections: DataFrame) -> DataFrame:
+    """Cameras that uploaded detections with a reset clock, with their share of such rows.
+
+    One hash aggregation per camera; only cameras with at least one reset-clock
+    row are kept.
+    """
+    reset = (F.col(TS) < F.lit(RESET_CLOCK_BEFORE_MS)).cast("bigint")
+    return (
+        detections.groupBy(CAM)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.col(TS).isNull().cast("bigint")).alias("null_time_rows"),
+            F.coalesce(F.sum(reset), F.lit(0)).cast("bigint").alias("reset_clock_rows"),
+        )
+        .where(F.col("reset_clock_rows") > 0)
+        .withColumn("reset_share", F.col("reset_clock_rows").cast("double") / F.col("rows").cast("double"))
+    )
+
+
 def item_name_variants(detections: DataFrame) -> DataFrame:
     """Stored item names that collide with another stored name once normalised.
 

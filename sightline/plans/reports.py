@@ -528,6 +528,21 @@ QUALIFY count(*) OVER (PARTITION BY normalized_name) > 1
 """
 
 
+def camera_clock_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Cameras whose detections carry reset clocks (times before 2000), which skew time-based reports."""
+    return Q.camera_clock_faults(Tables(spark, folder).detections_full)
+
+
+CAMERA_CLOCK_FAULTS_SQL = """
+SELECT video_camera_oid, count(*)::BIGINT AS rows,
+       sum(CASE WHEN timestamp_detected IS NULL THEN 1 ELSE 0 END)::BIGINT AS null_time_rows,
+       sum(CASE WHEN timestamp_detected < 946684800000 THEN 1 ELSE 0 END)::BIGINT AS reset_clock_rows,
+       sum(CASE WHEN timestamp_detected < 946684800000 THEN 1 ELSE 0 END)::DOUBLE / count(*)::DOUBLE AS reset_share
+FROM detections GROUP BY video_camera_oid
+HAVING sum(CASE WHEN timestamp_detected < 946684800000 THEN 1 ELSE 0 END) > 0
+"""
+
+
 def duplicate_shard_reports(spark: SparkSession, folder: str) -> DataFrame:
     return C.duplicate_shard_reports(Tables(spark, folder).shard_counts)
 
