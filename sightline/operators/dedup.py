@@ -30,33 +30,45 @@ def dedup_detections(detections: DataFrame, order: Sequence[str] = SURVIVOR_ORDE
     return keep_first(detections, [DET], order)
 
 
+def _has_null(column: str):
+    return F.max(F.col(column).isNull().cast("int"))
+
+
 def conflicting_detections(detections: DataFrame) -> DataFrame:
     """Ids whose copies disagree on (location, item), with the copy the ranking keeps.
 
-    One aggregation keyed by the id, partially combined before its shuffle,
-    collects the id's distinct (location, item) pairs; the value counts and
-    the kept pair (the smallest pair, nulls last) are read off that set. The
-    set is bounded by the distinct pairs of one id, never by its row count.
+    Aggregations only, each combined in the map tasks before its shuffle: the
+    rows are first reduced to distinct (id, location, item) pairs with their
+    row counts, then summarised per id. No per-id value list is collected, so
+    an id with very many copies or pairs is summed, never gathered in one task.
     """
-    pair = F.struct(
-        F.col(LOC).isNull().alias("loc_null"),
-        F.col(LOC).alias("loc"),
-        F.col(ITEM).isNull().alias("item_null"),
-        F.col(ITEM).alias("item"),
-    )
-    per_id = (
+    pairs = (
         detections.where(F.col(DET).isNotNull())
-        .groupBy(DET)
-        .agg(F.count(F.lit(1)).alias("row_count"), F.collect_set(pair).alias("_pairs"))
-        .where(F.size("_pairs") > 1)
+        .groupBy(DET, LOC, ITEM)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    kept = F.min(
+        F.struct(
+            F.col(LOC).isNull().alias("loc_null"),
+            F.col(LOC).alias("loc"),
+            F.col(ITEM).isNull().alias("item_null"),
+            F.col(ITEM).alias("item"),
+        )
+    )
+    per_id = pairs.groupBy(DET).agg(
+        F.sum("_rows").cast("bigint").alias("row_count"),
+        F.count(F.lit(1)).alias("_pairs"),
+        (F.count_distinct(LOC) + _has_null(LOC)).cast("bigint").alias("location_values"),
+        (F.count_distinct(ITEM) + _has_null(ITEM)).cast("bigint").alias("item_values"),
+        kept.alias("_kept"),
     )
-    return per_id.select(
+    return per_id.where(F.col("_pairs") > 1).select(
         DET,
         "row_count",
-        F.size(F.array_distinct(F.transform("_pairs", lambda p: p["loc"]))).cast("bigint").alias("location_values"),
-        F.size(F.array_distinct(F.transform("_pairs", lambda p: p["item"]))).cast("bigint").alias("item_values"),
-        F.array_min("_pairs")["loc"].alias("kept_location_oid"),
-        F.array_min("_pairs")["item"].alias("kept_item_name"),
+        "location_values",
+        "item_values",
+        F.col("_kept.loc").alias("kept_location_oid"),
+        F.col("_kept.item").alias("kept_item_name"),
     )
 
 
