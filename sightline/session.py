@@ -13,11 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins and
-# shuffle partition counts at run time and splits skewed join partitions.
+# shuffle partition counts at run time and splits skewed join partitions;
+# shuffle partitions are sized by bytes (about 256 MB each), so the same job
+# runs on a laptop and on a large cluster without a hand-set partition count.
+# On a cluster, also set spark.sql.adaptive.coalescePartitions.initialPartitionNum
+# to a few times the executor cores (for example 20000) for the first shuffle.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.columns import CNT, ITEM, LOC
+
 LOAD = "load"
 
 
@@ -59,8 +61,12 @@ class LoadStore:
         df.write.mode("overwrite").partitionBy(column).parquet(self._path(table, load))
 
     def read_windows(self, load: int, closed: bool) -> DataFrame:
-        """Window rows of ``load`` that closed in it (``closed``) or are still open."""
-        schema = "_start bigint, geographical_location_oid bigint, item_name string, item_count bigint, closed boolean"
+        """Window rows of ``load`` that closed in it (``closed``) or are still open.
+
+        Read with a declared schema, so a load whose window table is empty
+        still reads as an empty table.
+        """
+        schema = f"_start bigint, {LOC} bigint, {ITEM} string, {CNT} bigint, closed boolean"
         df = self.spark.read.schema(schema).parquet(self._path("windows", load))
         return df.where(F.col("closed") == F.lit(bool(closed))).drop("closed")
 
