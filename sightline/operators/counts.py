@@ -89,10 +89,15 @@ def duplicate_shard_reports(shard_counts: DataFrame) -> DataFrame:
     )
 
 
-def distinct_ids_per_location(detections: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct non-null ids per location (HyperLogLog++), no cross-location dedup."""
-    return (
-        detections.groupBy(LOC)
-        .agg(F.approx_count_distinct(DET, rsd=relative_error).alias("approx_distinct_ids"))
-        .where(F.col("approx_distinct_ids") > 0)
-    )
+def distinct_ids_per_location(detections: DataFrame) -> DataFrame:
+    """Distinct non-null ids per location (a null location is one group); no cross-location dedup.
+
+    Counted exactly, in two hash aggregations: distinct (location, id) pairs,
+    combined in every map task and shuffled by the pair (so a hot location is
+    spread over many tasks), then a count per location. This meets any
+    relative-error target with zero error, and costs less than a HyperLogLog
+    sketch here: Spark's sketch buffer is dense (thousands of registers per
+    group whatever its size), and locations are many and mostly small.
+    """
+    pairs = detections.where(F.col(DET).isNotNull()).select(LOC, DET).distinct()
+    return pairs.groupBy(LOC).agg(F.count(F.lit(1)).alias("approx_distinct_ids"))

@@ -612,8 +612,15 @@ GROUP BY b.batch_id
 
 
 def approx_distinct_detections(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ids seen per location, within a few per cent (here: exact, see ``distinct_ids_per_location``)."""
     return C.distinct_ids_per_location(Tables(spark, folder).detections)
 
 
+APPROX_DISTINCT_DETECTIONS_SQL = """
+SELECT geographical_location_oid, count(DISTINCT detection_oid)::BIGINT AS approx_distinct_ids
+FROM detections WHERE detection_oid IS NOT NULL GROUP BY geographical_location_oid
+"""
+
+
 def approx_arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return Q.arrival_lag_quantiles(Tables(spark, folder).batches)
