@@ -35,9 +35,24 @@ from sightline.session import new_work_dir
 from sightline.streaming.store import LoadStore
 
 
-def drop_counted(survivors: DataFrame, counted_ids: DataFrame) -> DataFrame:
-    """Survivors whose id is not in ``counted_ids``; a null id matches a stored null id."""
+# Largest batch (in rows, an upper bound on its distinct ids) whose ids are
+# broadcast to probe the stored id set; about 8 bytes per id plus hash overhead.
+MAX_BROADCAST_IDS = 4_000_000
+
+
+def drop_counted(survivors: DataFrame, counted_ids: DataFrame, batch_rows: int | None = None) -> DataFrame:
+    """Survivors whose id is not in ``counted_ids``; a null id matches a stored null id.
+
+    When the batch is known to have at most ``MAX_BROADCAST_IDS`` rows, its ids
+    are broadcast and the stored id set is only scanned and probed (no shuffle
+    of the history, which grows with every load); the few ids found are then
+    removed from the batch. Otherwise this is a plain anti-join, which Spark
+    plans as a sort-merge join.
+    """
     seen = counted_ids.select(F.col(DET).alias("_seen"))
+    if batch_rows is not None and batch_rows <= MAX_BROADCAST_IDS:
+        batch_ids = F.broadcast(survivors.select(F.col(DET).alias("_id")))
+        seen = seen.join(batch_ids, seen["_seen"].eqNullSafe(batch_ids["_id"]), "left_semi")
     return survivors.join(seen, survivors[DET].eqNullSafe(seen["_seen"]), "left_anti")
 
 
@@ -59,14 +74,19 @@ def fold_load(
     rows: DataFrame,
     locations: DataFrame | None = None,
     x: int = 10,
+    row_count: int | None = None,
 ) -> bool:
-    """Apply one load; returns False when it was already committed (nothing changes)."""
+    """Apply one load; returns False when it was already committed (nothing changes).
+
+    ``row_count``, when known, is the load's number of rows; it lets small
+    loads probe the stored id set by broadcast (see ``drop_counted``).
+    """
     if not store.check_order(load):
         return False
     last = store.last_committed()
     survivors = D.dedup_detections(rows.select(LOC, DET, ITEM))
     if last is not None:
-        survivors = drop_counted(survivors, store.history("counted", last))
+        survivors = drop_counted(survivors, store.history("counted", last), row_count)
     store.write("counted", load, survivors)
     delta = C.item_counts(store.read("counted", load).drop("load"))
     previous = store.read("counts", last) if last is not None else None
@@ -78,30 +98,33 @@ def fold_load(
     return True
 
 
-def batch_loads(batches: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """(batch_id, rows) per delivery batch in ascending order.
+def batch_loads(batches: DataFrame) -> Iterator[tuple[int, DataFrame, int]]:
+    """(batch_id, rows, row count) per delivery batch in ascending order.
 
-    Only the distinct batch ids come to the driver (one value per batch);
-    each load is a filter of the table, pruned at the scan.
+    Only one (batch id, row count) pair per batch comes to the driver; each
+    load is a filter of the table, pruned at the scan.
     """
-    ids = sorted(int(r[0]) for r in batches.select(BATCH).distinct().collect())
-    for b in ids:
-        yield b, batches.where(F.col(BATCH) == F.lit(b))
+    sizes = sorted((int(r[0]), int(r[1])) for r in batches.groupBy(BATCH).count().collect())
+    for b, n in sizes:
+        yield b, batches.where(F.col(BATCH) == F.lit(b)), n
 
 
 def run_incremental(
     store: LoadStore,
-    loads: Iterable[tuple[int, DataFrame]],
+    loads: Iterable[tuple],
     locations: DataFrame | None = None,
     x: int = 10,
 ) -> int | None:
-    """Apply ``loads`` in order, skipping committed ones; returns the last committed load."""
-    for load, rows in loads:
-        fold_load(store, load, rows, locations, x)
+    """Apply ``loads`` — (load, rows) or (load, rows, row count) — in order, skipping committed ones.
+
+    Returns the last committed load.
+    """
+    for load, rows, *size in loads:
+        fold_load(store, load, rows, locations, x, size[0] if size else None)
     return store.last_committed()
 
 
-def _all_loads(t: Tables) -> Iterator[tuple[int, DataFrame]]:
+def _all_loads(t: Tables) -> Iterator[tuple]:
     yield 0, t.detections
     yield from batch_loads(t.batches)
 

@@ -39,14 +39,14 @@ class FirstDeliveries:
         self.store = store
         self.order = tuple(order)
 
-    def apply(self, batch: int, rows: DataFrame) -> bool:
+    def apply(self, batch: int, rows: DataFrame, row_count: int | None = None) -> bool:
         store = self.store
         if not store.check_order(batch):
             return False
         last = store.last_committed()
         first = keep_first(rows, [DET], self.order)
         if last is not None:
-            first = drop_counted(first, store.history("emitted", last).select(DET))
+            first = drop_counted(first, store.history("emitted", last).select(DET), row_count)
         store.write("emitted", batch, first)
         store.commit(batch)
         return True
@@ -94,7 +94,7 @@ class WindowedCounts:
     def _previous_max(self, last: int | None) -> int | None:
         return None if last is None else self.store.committed_value(last, "max_event_ms")
 
-    def apply(self, batch: int, rows: DataFrame) -> bool:
+    def apply(self, batch: int, rows: DataFrame, row_count: int | None = None) -> bool:
         store = self.store
         if not store.check_order(batch):
             return False
@@ -125,7 +125,7 @@ class WindowedCounts:
 
         first = keep_first(kept.select(LOC, DET, ITEM, TS), [DET], (LOC, ITEM, TS))
         if last is not None:
-            first = drop_counted(first, store.history("seen", last).select(DET))
+            first = drop_counted(first, store.history("seen", last).select(DET), row_count)
         store.write("seen", batch, first)
 
         batch_max = rows.agg(F.max(TS)).first()[0]

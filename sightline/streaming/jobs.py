@@ -38,7 +38,7 @@ def stream_first_deliveries(spark: SparkSession, feed_path: str, work_dir: str)
 def stream_item_counts(spark: SparkSession, feed_path: str, work_dir: str) -> DataFrame:
     """Running first-delivery counts per (location, item); the full table is written per batch."""
     store = LoadStore(spark, f"{work_dir}/state")
-    _drain(spark, feed_path, work_dir, lambda b, rows: fold_load(store, b, rows))
+    _drain(spark, feed_path, work_dir, lambda b, rows, n: fold_load(store, b, rows, row_count=n))
     return store.read("counts", store.last_committed()).select(LOC, ITEM, CNT)
 
 
@@ -51,7 +51,7 @@ def stream_ranking(
     """
     store = LoadStore(spark, f"{work_dir}/state")
     locations = read_locations(spark, locations_path)
-    _drain(spark, feed_path, work_dir, lambda b, rows: fold_load(store, b, rows, locations, x))
+    _drain(spark, feed_path, work_dir, lambda b, rows, n: fold_load(store, b, rows, locations, x, n))
     return store.read("ranking", store.last_committed()).select(LOC, RANK, ITEM)
 
 

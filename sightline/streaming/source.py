@@ -23,20 +23,21 @@ def read_batch_stream(spark: SparkSession, feed_path: str, files_per_trigger: in
     )
 
 
-def by_batch(apply: Callable[[int, DataFrame], object]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler that applies ``apply(batch_id, rows)`` per delivery batch.
+def by_batch(apply: Callable[[int, DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that applies ``apply(batch_id, rows, row_count)`` per delivery batch.
 
     A micro-batch normally holds one delivery batch; if it holds several, they
-    are applied in ascending ``batch_id`` order. Only the distinct batch ids
-    reach the driver. The micro-batch is cached while it is applied.
+    are applied in ascending ``batch_id`` order. Only one (batch id, row count)
+    pair per batch reaches the driver. The micro-batch is cached while it is
+    applied.
     """
 
     def handle(micro_batch: DataFrame, epoch_id: int) -> None:
         micro_batch.persist()
         try:
-            ids = sorted(int(r[0]) for r in micro_batch.select(BATCH).distinct().collect())
-            for b in ids:
-                apply(b, micro_batch.where(F.col(BATCH) == F.lit(b)))
+            sizes = sorted((int(r[0]), int(r[1])) for r in micro_batch.groupBy(BATCH).count().collect())
+            for b, n in sizes:
+                apply(b, micro_batch.where(F.col(BATCH) == F.lit(b)), n)
         finally:
             micro_batch.unpersist()
 

@@ -49,3 +49,20 @@ def test_large_location_table_falls_back_to_a_sort_merge_join_on_counts(spark, s
     assert "SortMergeJoin" in text and "BroadcastExchange" not in text
     exchanges = set(re.findall(r"\bExchange \((\d+)\)", text))
     assert len(exchanges) == 4  # id, (location, item), location for the join and ranking; location ids
+
+
+def test_small_batches_probe_the_stored_ids_without_shuffling_them(spark):
+    from pyspark.sql import functions as F
+
+    from sightline.columns import DET, ITEM, LOC
+    from sightline.plans.incremental import drop_counted
+
+    history = spark.range(0, 100_000).select(F.col("id").alias(DET))
+    batch = spark.range(99_990, 100_010).select(F.col("id").alias(DET), F.lit(1).alias(LOC), F.lit("a").alias(ITEM))
+    kept = drop_counted(batch, history, batch_rows=20)
+    text = plan_text(kept)
+    assert "BroadcastHashJoin" in text
+    assert "Exchange hashpartitioning" not in text and "SortMergeJoin" not in text
+    assert sorted(r[0] for r in kept.collect()) == list(range(100_000, 100_010))
+    # Without a known size, the same result through a plain anti-join.
+    assert sorted(r[0] for r in drop_counted(batch, history).collect()) == list(range(100_000, 100_010))
