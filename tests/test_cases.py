@@ -1,4 +1,4 @@
-"""Worked examples: the project's reference cases and the edge cases of its rules."""
+"""Worked examples of the ranking rules, and their edge cases."""
 
 from __future__ import annotations
 
