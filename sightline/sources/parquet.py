@@ -9,6 +9,7 @@ reader prunes the rest.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,6 @@ def _check_and_type(df: DataFrame, wanted: Sequence[tuple[str, T.DataType]], wha
     return df.select(*out)
 
 
-RANKING_DETECTION_COLUMNS = ((LOC, T.LongType()), (DET, T.LongType()), (ITEM, T.StringType()))
 ALL_DETECTION_COLUMNS = (
     (LOC, T.LongType()),
     (CAM, T.LongType()),
@@ -95,6 +95,11 @@ def read_shard_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _normal(path: str) -> str:
+    """Comparable form of a path: local paths made absolute (with or without ``file:``), URIs as given."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    if "://" not in path:
+        path = os.path.abspath(path)
     return path.rstrip("/") + "/"
 
 

@@ -74,6 +74,10 @@ def test_output_inside_input_is_refused(scratch):
         check_output_path(f"{scratch}/in/out", [f"{scratch}/in"])
     with pytest.raises(ValueError):
         check_output_path(f"{scratch}/in/", [f"{scratch}/in"])
+    with pytest.raises(ValueError):
+        check_output_path(f"file:{scratch}/in/out", [f"{scratch}/in"])
+    with pytest.raises(ValueError):
+        check_output_path(f"{scratch}/in/../in/x", [f"file://{scratch}/in"])
     check_output_path(f"{scratch}/input2", [f"{scratch}/in"])
 
 
