@@ -20,6 +20,8 @@ Per load, in Spark jobs over the stored state (``LoadStore``):
 
 from __future__ import annotations
 
+import sys
+import traceback
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +33,8 @@ from sightline.operators import dedup as D
 from sightline.operators import locations as L
 from sightline.operators import ranking as R
 from sightline.plans.tables import Tables
-from sightline.session import new_work_dir
+from sightline.session import build_session, new_work_dir
+from sightline.sources.parquet import read_detection_batches, read_detections, read_locations
 from sightline.streaming.store import LoadStore
 
 
@@ -170,6 +173,55 @@ def incremental_rank_changes(spark: SparkSession, folder: str, x: int = 10) -> D
     return rank_changes(store.read("ranking", 0), store.read("ranking", last))
 
 
+def run_incremental_ranking(
+    spark: SparkSession,
+    detections_path: str,
+    batches_path: str,
+    locations_path: str,
+    state_dir: str,
+    x: int = 10,
+) -> DataFrame:
+    """Fold the detections (load 0) and every batch of the feed table into ``state_dir``.
+
+    Rerunning with the same ``state_dir`` skips committed loads, so a stopped
+    run resumes where it stopped and a rerun after new batches arrive applies
+    only those. Returns the latest top ``x``.
+    """
+    store = LoadStore(spark, state_dir)
+    loads = [(0, read_detections(spark, detections_path))]
+    loads = [*loads, *batch_loads(read_detection_batches(spark, batches_path))]
+    last = run_incremental(store, loads, read_locations(spark, locations_path), x)
+    return store.read("ranking", last).select(LOC, RANK, ITEM)
+
+
+USAGE = "Usage: incremental <detections_path> <batches_path> <locations_path> <state_dir> <top_x>"
+
+
+def main(argv: list[str] | None = None) -> int:
+    """python -m sightline.plans.incremental <detections> <batches> <locations> <state_dir> <top_x>"""
+    args = list(sys.argv[1:] if argv is None else argv)
+    if len(args) != 5:
+        print(USAGE)
+        return 1
+    try:
+        x = int(args[4])
+    except ValueError:
+        print(USAGE)
+        return 1
+    owns_session = SparkSession.getActiveSession() is None
+    spark = build_session(app_name="incremental-ranking")
+    try:
+        run_incremental_ranking(spark, *args[:4], x)
+        print(f"State and rankings under {args[3]}")
+        return 0
+    except Exception:
+        traceback.print_exc()
+        return 2
+    finally:
+        if owns_session:
+            spark.stop()
+
+
 # Reference SQL. Folding loads in order is the same as one deduplication over
 # all loads whose survivor order starts with the load number.
 _FIRST_LOAD_SQL_CTE = """
@@ -222,3 +274,7 @@ FROM before b FULL OUTER JOIN after a
 WHERE b.rn IS DISTINCT FROM a.rn
 """
 )
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -10,10 +10,14 @@ committed batch and gives the same final result.
 
 from __future__ import annotations
 
+import sys
+import traceback
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.columns import CNT, ITEM, LOC, RANK
 from sightline.plans.incremental import fold_load
+from sightline.session import build_session
 from sightline.sources.parquet import read_locations
 from sightline.streaming.folds import WINDOW_END, WINDOW_START, FirstDeliveries, WindowedCounts
 from sightline.streaming.source import by_batch, read_batch_stream, run_until_drained
@@ -105,3 +109,51 @@ def stream_hourly_top_items(
 ) -> DataFrame:
     """Top ``x`` items per known location and hourly window, each window emitted once it closes."""
     return _windowed(spark, feed_path, work_dir, HOUR_MS, None, delay_ms, locations_path, x).rankings()
+
+
+# Stream jobs by command-line name: (function, whether it takes a locations path).
+JOBS = {
+    "first_deliveries": (stream_first_deliveries, False),
+    "item_counts": (stream_item_counts, False),
+    "ranking": (stream_ranking, True),
+    "windowed_counts": (stream_windowed_counts, False),
+    "sliding_counts": (stream_sliding_counts, False),
+    "late_detections": (stream_late_detections, False),
+    "hourly_top_items": (stream_hourly_top_items, True),
+}
+USAGE = "Usage: jobs <" + "|".join(JOBS) + "> <feed_path> <work_dir> [<locations_path>]"
+
+
+def main(argv: list[str] | None = None) -> int:
+    """python -m sightline.streaming.jobs <job> <feed_path> <work_dir> [<locations_path>]
+
+    Drains the feed (everything available now) and exits; run it again, on a
+    schedule or when files land, to continue from its checkpoint.
+    """
+    args = list(sys.argv[1:] if argv is None else argv)
+    if not args or args[0] not in JOBS:
+        print(USAGE)
+        return 1
+    job, needs_locations = JOBS[args[0]]
+    if len(args) != (4 if needs_locations else 3):
+        print(USAGE)
+        return 1
+    owns_session = SparkSession.getActiveSession() is None
+    spark = build_session(app_name=f"stream-{args[0]}")
+    try:
+        if needs_locations:
+            job(spark, args[1], args[3], args[2])
+        else:
+            job(spark, args[1], args[2])
+        print(f"Drained {args[1]}; state under {args[2]}")
+        return 0
+    except Exception:
+        traceback.print_exc()
+        return 2
+    finally:
+        if owns_session:
+            spark.stop()
+
+
+if __name__ == "__main__":
+    sys.exit(main())

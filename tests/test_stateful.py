@@ -169,3 +169,24 @@ def locations_path(spark, scratch):
     if not os.path.exists(path):
         locations(spark, [(1, "p"), (2, "q"), (2, "q annex")]).write.parquet(path)
     return path
+
+
+def test_incremental_and_stream_command_lines(spark, scratch):
+    from sightline.plans import incremental as I
+    from sightline.streaming import jobs as J
+
+    assert I.main(["a", "b"]) == 1
+    assert J.main(["nope", "a", "b"]) == 1
+    assert J.main(["ranking", "a", "b"]) == 1
+    batches = f"{scratch}/batches"
+    spark.createDataFrame(feed_rows(), BATCH_SCHEMA).write.parquet(batches)
+    det = f"{scratch}/det"
+    detections(spark, [(1, 20, "car")]).write.parquet(det)
+    locs = locations_path(spark, scratch)
+    assert I.main([det, batches, locs, f"{scratch}/state", "2"]) == 0
+    again = I.run_incremental_ranking(spark, det, batches, locs, f"{scratch}/state", 2)
+    # Location 1: car 4; cat, dog and the null item tie at 1, and cat sorts first.
+    assert rows(again) == [(1, "1", "car"), (1, "2", "cat"), (2, "1", "bus")]
+    feed = write_feed(spark, f"{scratch}/feed", [1, 2, 3], time.time() - 100)
+    assert J.main(["ranking", feed, f"{scratch}/work", locs]) == 0
+    assert spark.range(1).count() == 1
