@@ -39,7 +39,7 @@ class FirstDeliveries:
         self.store = store
         self.order = tuple(order)
 
-    def apply(self, batch: int, rows: DataFrame, row_count: int | None = None) -> bool:
+    def apply(self, batch: int, rows: DataFrame, row_count: int | None = None, max_event_ms: int | None = None) -> bool:
         store = self.store
         if not store.check_order(batch):
             return False
@@ -94,7 +94,11 @@ class WindowedCounts:
     def _previous_max(self, last: int | None) -> int | None:
         return None if last is None else self.store.committed_value(last, "max_event_ms")
 
-    def apply(self, batch: int, rows: DataFrame, row_count: int | None = None) -> bool:
+    def apply(
+        self, batch: int, rows: DataFrame, row_count: int | None = None, max_event_ms: int | None = None
+    ) -> bool:
+        """Apply one batch. ``max_event_ms`` is the batch's largest event time when the
+        caller already knows it (otherwise it is computed here)."""
         store = self.store
         if not store.check_order(batch):
             return False
@@ -128,7 +132,7 @@ class WindowedCounts:
             first = drop_counted(first, store.history("seen", last).select(DET), row_count)
         store.write("seen", batch, first)
 
-        batch_max = rows.agg(F.max(TS)).first()[0]
+        batch_max = max_event_ms if row_count is not None else rows.agg(F.max(TS)).first()[0]
         candidates = [v for v in (previous_max, batch_max) if v is not None]
         new_max = max(candidates) if candidates else None
         new_watermark = None if new_max is None else new_max - self.delay_ms

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.columns import BATCH, BATCH_SCHEMA
+from sightline.columns import BATCH, BATCH_SCHEMA, TS
 
 
 def read_batch_stream(spark: SparkSession, feed_path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -23,21 +23,22 @@ def read_batch_stream(spark: SparkSession, feed_path: str, files_per_trigger: in
     )
 
 
-def by_batch(apply: Callable[[int, DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler that applies ``apply(batch_id, rows, row_count)`` per delivery batch.
+def by_batch(apply: Callable[[int, DataFrame, int, int | None], object]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that applies ``apply(batch_id, rows, row_count, max_event_ms)``
+    per delivery batch.
 
     A micro-batch normally holds one delivery batch; if it holds several, they
-    are applied in ascending ``batch_id`` order. Only one (batch id, row count)
-    pair per batch reaches the driver. The micro-batch is cached while it is
-    applied.
+    are applied in ascending ``batch_id`` order. One small aggregation brings
+    each batch's row count and largest event time to the driver (one row per
+    batch). The micro-batch is cached while it is applied.
     """
 
     def handle(micro_batch: DataFrame, epoch_id: int) -> None:
         micro_batch.persist()
         try:
-            sizes = sorted((int(r[0]), int(r[1])) for r in micro_batch.groupBy(BATCH).count().collect())
-            for b, n in sizes:
-                apply(b, micro_batch.where(F.col(BATCH) == F.lit(b)), n)
+            stats = micro_batch.groupBy(BATCH).agg(F.count(F.lit(1)), F.max(TS)).collect()
+            for b, n, latest in sorted((int(r[0]), int(r[1]), r[2]) for r in stats):
+                apply(b, micro_batch.where(F.col(BATCH) == F.lit(b)), n, None if latest is None else int(latest))
         finally:
             micro_batch.unpersist()
 
