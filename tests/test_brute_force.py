@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from sightline.plans.ranking_job import ranking_plan
 
 # Names that differ only by case, spacing or Unicode form, plus a null item.
-ITEM_NAMES = ["a", "A", "b", " a", "a ", "é", "é", None]
+ITEM_NAMES = ["a", "A", "b", " a", "a ", "\u00e9", "e\u0301", None]
 
 
 def brute_force_top_x(dets, locs, x):
