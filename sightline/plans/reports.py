@@ -435,6 +435,12 @@ def approx_top_items(spark: SparkSession, folder: str, x: int = 10, error: float
     return ranked.select(LOC, F.col(R.RANK_NO).cast("string").alias(RANK), ITEM, CNT)
 
 
+APPROX_TOP_ITEMS_SQL = _with(
+    "SELECT geographical_location_oid, CAST(rank_no AS VARCHAR) AS item_rank, item_name, item_count "
+    "FROM ranked WHERE rank_no <= 10"
+)
+
+
 # ---------------------------------------------------------------------------
 # Data-quality reports
 # ---------------------------------------------------------------------------
