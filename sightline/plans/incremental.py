@@ -78,11 +78,14 @@ def fold_load(
     locations: DataFrame | None = None,
     x: int = 10,
     row_count: int | None = None,
+    write_orphans: bool = False,
 ) -> bool:
     """Apply one load; returns False when it was already committed (nothing changes).
 
     ``row_count``, when known, is the load's number of rows; it lets small
-    loads probe the stored id set by broadcast (see ``drop_counted``).
+    loads probe the stored id set by broadcast (see ``drop_counted``). With
+    ``write_orphans`` (and ``locations``), the load's newly counted detections
+    whose location is null or unknown are written beside the ranking.
     """
     if not store.check_order(load):
         return False
@@ -97,6 +100,8 @@ def fold_load(
     if locations is not None:
         counts = store.read("counts", load)
         store.write("ranking", load, R.top_x_items(L.keep_known(counts, locations), x))
+        if write_orphans:
+            store.write("orphans", load, L.orphan_detections(store.read("counted", load), locations))
     store.commit(load)
     return True
 

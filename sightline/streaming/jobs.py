@@ -59,6 +59,22 @@ def stream_ranking(
     return store.read("ranking", store.last_committed()).select(LOC, RANK, ITEM)
 
 
+def stream_orphans(
+    spark: SparkSession, feed_path: str, locations_path: str, work_dir: str, x: int = 10
+) -> DataFrame:
+    """The running ranking with its side table: each first delivery whose location is null or
+    unknown, with the reason, written per batch beside the ranking."""
+    store = LoadStore(spark, f"{work_dir}/state")
+    locations = read_locations(spark, locations_path)
+    _drain(
+        spark,
+        feed_path,
+        work_dir,
+        lambda b, rows, n, _latest: fold_load(store, b, rows, locations, x, n, write_orphans=True),
+    )
+    return store.history("orphans", store.last_committed())
+
+
 def _windowed(
     spark: SparkSession,
     feed_path: str,
@@ -116,6 +132,7 @@ JOBS = {
     "first_deliveries": (stream_first_deliveries, False),
     "item_counts": (stream_item_counts, False),
     "ranking": (stream_ranking, True),
+    "orphans": (stream_orphans, True),
     "windowed_counts": (stream_windowed_counts, False),
     "sliding_counts": (stream_sliding_counts, False),
     "late_detections": (stream_late_detections, False),
