@@ -34,7 +34,8 @@ def brute_force_top_x(dets, locs, x):
     result = []
     for loc, items in per_location.items():
         items.sort(key=lambda t: (-t[1], t[0] is None, (t[0] or "").encode()))
-        result += [(loc, str(rank), item) for rank, (item, _) in enumerate(items[:x], start=1)]
+        kept = items[: max(x, 0)]  # X of zero or less keeps nothing
+        result += [(loc, str(rank), item) for rank, (item, _) in enumerate(kept, start=1)]
     return sorted(result, key=repr)
 
 
