@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 from helpers import detections, locations
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from sightline.plans.ranking_job import ranking_plan
@@ -54,6 +54,8 @@ location_rows = st.lists(
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(dets=detection_rows, locs=location_rows, x=st.integers(min_value=-1, max_value=4))
+@example(dets=[(1, None, "a"), (1, 0, "A")], locs=[(1, "p")], x=-1)
+@example(dets=[(2, 5, "e\u0301"), (2, 6, "\u00e9"), (None, 5, "a")], locs=[(2, None), (2, "q")], x=1)
 def test_ranking_equals_brute_force(spark, dets, locs, x):
     got = ranking_plan(detections(spark, dets), locations(spark, locs), x).collect()
     assert sorted((tuple(r) for r in got), key=repr) == brute_force_top_x(dets, locs, x)
