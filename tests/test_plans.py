@@ -66,3 +66,10 @@ def test_small_batches_probe_the_stored_ids_without_shuffling_them(spark):
     assert sorted(r[0] for r in kept.collect()) == list(range(100_000, 100_010))
     # Without a known size, the same result through a plain anti-join.
     assert sorted(r[0] for r in drop_counted(batch, history).collect()) == list(range(100_000, 100_010))
+
+
+def test_salted_ranking_spreads_a_location_over_its_buckets(spark, sf01):
+    text = plan_text(P.top_x_items_salted(spark, sf01))
+    # First phase shuffled by (location, salt bucket), second by location; both cut by a group limit.
+    assert re.search(r"hashpartitioning\(geographical_location_oid#\d+L, salt#\d+L", text)
+    assert text.count("WindowGroupLimit") >= 6
