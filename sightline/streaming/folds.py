@@ -68,7 +68,8 @@ class WindowedCounts:
     """Counts of first deliveries per (event-time window, location, item) under a watermark.
 
     State per committed batch: the running maximum event time (stored with the
-    commit), the deduplicated rows kept so far (``seen``), late rows (``late``) and the
+    commit), the batch's late rows and newly kept deduplicated rows (``rows``,
+    split by ``kind``) and the
     window table (``windows``), partitioned into windows that closed in this
     batch and windows still open. With ``locations``, closed windows are also
     ranked and the top ``x`` per (window, known location) is emitted
@@ -113,24 +114,32 @@ class WindowedCounts:
         else:
             late = timed.where(F.col(TS) < F.lit(watermark))
             kept = timed.where(F.col(TS) >= F.lit(watermark))
-        store.write(
-            "late",
-            batch,
-            late.select(
-                BATCH,
+        late_rows = late.select(
+            BATCH,
+            DET,
+            LOC,
+            ITEM,
+            TS,
+            F.lit(watermark).cast("bigint").alias("watermark_ms"),
+            (F.lit(watermark).cast("bigint") - F.col(TS)).alias("lateness_ms"),
+        )
+        first = keep_first(kept.select(LOC, DET, ITEM, TS), [DET], (LOC, ITEM, TS))
+        if last is not None:
+            first = drop_counted(first, store.seen_ids(last), row_count)
+        # Late rows and newly kept rows leave in one job, split into two folders.
+        both = late_rows.withColumn("kind", F.lit("late")).unionByName(
+            first.select(
+                F.lit(batch).cast("bigint").alias(BATCH),
                 DET,
                 LOC,
                 ITEM,
                 TS,
-                F.lit(watermark).cast("bigint").alias("watermark_ms"),
-                (F.lit(watermark).cast("bigint") - F.col(TS)).alias("lateness_ms"),
-            ),
+                F.lit(None).cast("bigint").alias("watermark_ms"),
+                F.lit(None).cast("bigint").alias("lateness_ms"),
+                F.lit("seen").alias("kind"),
+            )
         )
-
-        first = keep_first(kept.select(LOC, DET, ITEM, TS), [DET], (LOC, ITEM, TS))
-        if last is not None:
-            first = drop_counted(first, store.history("seen", last).select(DET), row_count)
-        store.write("seen", batch, first)
+        store.write_partitioned("rows", batch, both, "kind")
 
         batch_max = max_event_ms if row_count is not None else rows.agg(F.max(TS)).first()[0]
         candidates = [v for v in (previous_max, batch_max) if v is not None]
@@ -139,7 +148,7 @@ class WindowedCounts:
 
         starts = window_starts(F.col(TS), self.width_ms, self.slide_ms)
         delta = (
-            store.read("seen", batch)
+            store.read_rows(batch, "seen")
             .select(LOC, ITEM, F.explode(starts).alias("_start"))
             .groupBy("_start", LOC, ITEM)
             .agg(F.count(F.lit(1)).alias(CNT))
@@ -196,7 +205,9 @@ class WindowedCounts:
         )
 
     def late_rows(self) -> DataFrame:
-        return self.store.history("late", self.store.last_committed())
+        last = self.store.last_committed()
+        rows = self.store.history_with_load("rows", last).where(F.col("kind") == F.lit("late"))
+        return rows.select(BATCH, DET, LOC, ITEM, TS, "watermark_ms", "lateness_ms")
 
     def rankings(self) -> DataFrame:
         last = self.store.last_committed()

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.columns import CNT, ITEM, LOC
+from sightline.columns import BATCH, CNT, DET, ITEM, LOC, TS
 
 LOAD = "load"
 
@@ -60,6 +60,21 @@ class LoadStore:
         """Write the load's folder split by ``column``, so readers prune to one side."""
         df.write.mode("overwrite").partitionBy(column).parquet(self._path(table, load))
 
+    ROWS_SCHEMA = (
+        f"{BATCH} bigint, {DET} bigint, {LOC} bigint, {ITEM} string, {TS} bigint, "
+        "watermark_ms bigint, lateness_ms bigint, kind string"
+    )
+
+    def read_rows(self, load: int, kind: str) -> DataFrame:
+        """One side (``late`` or ``seen``) of a load's row table; empty when the load had none."""
+        df = self.spark.read.schema(self.ROWS_SCHEMA).parquet(self._path("rows", load))
+        return df.where(F.col("kind") == F.lit(kind)).drop("kind")
+
+    def seen_ids(self, upto: int) -> DataFrame:
+        """Ids of every row kept (``seen``) in committed loads up to ``upto``."""
+        rows = self.history_with_load("rows", upto)
+        return rows.where(F.col("kind") == F.lit("seen")).select(DET)
+
     def read_windows(self, load: int, closed: bool) -> DataFrame:
         """Window rows of ``load`` that closed in it (``closed``) or are still open.
 
