@@ -1,0 +1,32 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sightline.llm.staging import staged
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, its component's smallest node, for every node of ``links`` (a, b) but the roots.
+
+    Each round hangs the neighbours of every node on the smallest of them, first the
+    larger neighbours, then the smaller ones. The number of rounds grows with the
+    logarithm of the number of nodes, also for long chains, and no step gathers the
+    neighbours of a node.
+    """
+    ends = [F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")]
+    edges, mark = staged(links.select(*ends).filter("u <> v").distinct(), "edges"), None
+    while True:
+        found = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if found == mark or not found[0]:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        mark = found
+        both = edges.union(edges.select("v", "u"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = staged(large.distinct(), "edges")
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = staged(small.union(least).distinct(), "edges")
