@@ -40,7 +40,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return packing.pack(docs, packing.read_definition())
+    return packing.pack(docs, packing.read_ranks())
 
 
 STAGES = [

@@ -18,37 +18,45 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.staging import staged, table
-from sightline.llm.tokens import word_tokenizer
+from sightline.llm.tokens import batch_tokenizer
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
+# Texts encoded together; a worker needs about ten times this memory.
+TEXT_BYTES = 16_000_000
 
 
-def tokenized(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
+def tokenized(docs: DataFrame, ranks: str, end_id: int = END_ID) -> DataFrame:
     """Every document's ids with the end id, and its place among the tokens of its partition."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at = TaskContext.get().partitionId(), 0
-        tokens = word_tokenizer(definition)
-        end = np.array([end_id], dtype=tokens.dtype).tobytes()
+        tokens = batch_tokenizer(ranks)
+        width = tokens.dtype.itemsize
         for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                piece = batch.slice(low, 1000)
-                ids = [tokens.encode(x.as_py() or "") + end for x in piece.column(1)]
-                sizes = np.array([len(x) for x in ids], dtype=np.int64) // tokens.dtype.itemsize
-                starts = at + np.cumsum(sizes) - sizes
-                at += int(sizes.sum())
-                width = np.full(len(ids), tokens.dtype.itemsize, dtype=np.int32)
-                columns = [np.full(len(ids), part, dtype=np.int32), starts, piece.column(0), sizes, width, pa.array(ids, pa.binary())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) if isinstance(x, np.ndarray) else x for x in columns],
-                    names=["part", "part_start", "doc_id", "doc_tokens", "id_bytes", "ids"],
-                )
+            low, before = 0, np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
+            while low < batch.num_rows:
+                done = before[low - 1] if low else 0
+                high = max(low + 1, int(np.searchsorted(before, done + TEXT_BYTES, side="right")))
+                ids, sizes = tokens.encode(batch.column(1).slice(low, high - low), end_id)
+                ends = np.cumsum(sizes)
+                offsets = pa.py_buffer(np.append(0, ends * width).astype(np.int32))
+                columns = [
+                    pa.array(np.full(high - low, part, dtype=np.int32)),
+                    pa.array(at + ends - sizes),
+                    batch.column(0).slice(low, high - low),
+                    pa.array(sizes),
+                    pa.array(np.full(high - low, width, dtype=np.int32)),
+                    pa.Array.from_buffers(pa.binary(), high - low, [None, offsets, pa.py_buffer(ids)]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "part_start", "doc_id", "doc_tokens", "id_bytes", "ids"])
+                low, at = high, at + int(ends[-1])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -56,13 +64,13 @@ def tokenized(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFra
     )
 
 
-def pack(docs: DataFrame, definition: str, length: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
     """One row per piece: which tokens of which document lie where in which sequence, with the ids.
 
-    ``definition`` is the content of a ``tokenizers`` JSON file. ``ids`` holds the
+    ``ranks`` is the content of a file with a token and its id on each line. ``ids`` holds the
     piece's ids as little-endian unsigned 32-bit integers.
     """
-    tokens = staged(tokenized(docs, definition, end_id), "tokens")
+    tokens = staged(tokenized(docs, ranks, end_id), "tokens")
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     before = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     # One row per partition of the scan, whatever the size of the documents.
@@ -94,7 +102,7 @@ def pack(docs: DataFrame, definition: str, length: int = SEQUENCE_LENGTH, end_id
     )
 
 
-def read_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
     """The tokenizer file's content, read once where the job starts and sent along with the tasks."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         return f.read()
@@ -102,7 +110,7 @@ def read_definition(folder: str | None = None, name: str = "byte_bpe_50k.json")
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document packed into sequences of 2048 tokens, each piece with a checksum of its ids."""
-    pieces = pack(table(spark, folder, "documents"), read_definition(tokenizer_dir))
+    pieces = pack(table(spark, folder, "documents"), read_ranks(tokenizer_dir))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
