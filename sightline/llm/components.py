@@ -17,12 +17,13 @@ def components(links: DataFrame) -> DataFrame:
     neighbours of a node.
     """
     ends = [F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")]
-    edges, mark = staged(links.select(*ends).filter("u <> v").distinct(), "edges"), None
+    edges = staged(links.select(*ends).filter("u <> v").distinct(), "edges")
     while True:
-        found = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if found == mark or not found[0]:
+        # Done when every node either hangs on one other node or has nodes hanging on it.
+        sides = edges.select(F.inline(F.array(*(F.struct(F.col(c).alias("node"), F.lit(c).alias("side")) for c in "uv"))))
+        uses = sides.groupBy("node").agg(F.count_if(F.col("side") == "u").alias("above"), F.count("*").alias("all"))
+        if uses.filter("above > 0 AND all > 1").isEmpty():
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        mark = found
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))

@@ -169,24 +169,20 @@ def shingle_table(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
     sketch = staged(sketches(docs), "sketches")
-    classes = sketch.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"))
-    classes = staged(classes, "classes")
-    singles = sketch.join(classes.select("id"), sketch["doc_id"] == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-    tokens = singles.select(F.col("doc_id").alias("id"), F.explode("segments").alias("segment"))
+    first = F.min_by(F.struct("n_shingles", "segments", "bitmap"), "doc_id").alias("first")
+    classes = sketch.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"), first)
+    classes = staged(classes.select("set_key", "id", "first.*"), "classes")
+    tokens = classes.select("id", F.explode("segments").alias("segment"))
     common = tokens.groupBy("segment").agg(F.count("*").alias("tile_size")).filter("tile_size > 1")
     tiles = staged(tokens.join(common, "segment"), "tiles")
-    ids = tiles.select("id").distinct()
-    sets = staged(shingle_table(docs, ids).dropDuplicates(["id"]), "shingle-sets")
-    about = staged(
-        singles.select(F.col("doc_id").alias("id"), "n_shingles", "bitmap").join(ids, "id", "left_semi"), "bitmaps"
-    )
+    sets = staged(shingle_table(docs, tiles.select("id").distinct()), "shingle-sets")
+    about = classes.select("id", "n_shingles", "bitmap")
     members = tiles.join(about.withColumn("group", F.col("id")), "id")
     links = staged(exact_links(candidate_pairs(members, leaders=True), sets), "links")
     roots = components(links)
 
     grouped = about.join(roots.toDF("id", "root"), "id", "left").withColumn("group", F.coalesce("root", "id")).drop("root")
-    members = tiles.join(grouped, "id")
-    more = staged(exact_links(candidate_pairs(members, leaders=False), sets), "links")
+    more = staged(exact_links(candidate_pairs(tiles.join(grouped, "id"), leaders=False), sets), "links")
     if not more.isEmpty():
         roots = components(links.union(more))
     roots = classes.join(roots.toDF("id", "root"), "id", "left").select("set_key", F.coalesce("root", "id").alias("root"))
