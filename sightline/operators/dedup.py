@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.columns import CAM, DET, ITEM, LOC, TS
@@ -47,6 +47,8 @@ def conflicting_detections(detections: DataFrame) -> DataFrame:
         .groupBy(DET, LOC, ITEM)
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
+    # Few ids conflict: only their pairs go on to the distinct counts.
+    pairs = pairs.withColumn("_pairs", F.count(F.lit(1)).over(Window.partitionBy(DET))).where(F.col("_pairs") > 1)
     kept = F.min(
         F.struct(
             F.col(LOC).isNull().alias("loc_null"),
@@ -57,12 +59,11 @@ def conflicting_detections(detections: DataFrame) -> DataFrame:
     )
     per_id = pairs.groupBy(DET).agg(
         F.sum("_rows").cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).alias("_pairs"),
         (F.count_distinct(LOC) + _has_null(LOC)).cast("bigint").alias("location_values"),
         (F.count_distinct(ITEM) + _has_null(ITEM)).cast("bigint").alias("item_values"),
         kept.alias("_kept"),
     )
-    return per_id.where(F.col("_pairs") > 1).select(
+    return per_id.select(
         DET,
         "row_count",
         "location_values",

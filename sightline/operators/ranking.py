@@ -18,8 +18,6 @@ from sightline.functions.ordering import count_order, number_rows
 
 RANK_NO = "rank_no"
 
-# Largest number of rows a top-k result may have for it to be broadcast as a join side.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def rank_items(counts: DataFrame, group: tuple[str, ...] = (LOC,), limit: int | None = None) -> DataFrame:
@@ -102,14 +100,11 @@ def busiest_locations(known_counts: DataFrame, locations: DataFrame, x: int = 10
     """The ``x`` known locations with the most surviving detections, with their names.
 
     Only the ``x`` winners are named: the location table is semi-joined to
-    their ids (broadcast, as there are at most ``x`` of them, when ``x`` is
-    within ``MAX_BROADCAST_ROWS``) before names are collapsed per id.
+    their ids before names are collapsed per id.
     """
     per_location = known_counts.groupBy(LOC).agg(F.sum(CNT).cast("bigint").alias("detection_count"))
     best = top_groups(per_location, [F.col("detection_count").desc(), F.col(LOC).asc()], x, "location_rank")
     ids = best.select(LOC)
-    if x <= MAX_BROADCAST_ROWS:
-        ids = F.broadcast(ids)
     named = locations.join(ids, LOC, "left_semi").groupBy(LOC).agg(F.min(NAME).alias(NAME))
     return best.join(named, LOC, "left").select("location_rank", LOC, NAME, "detection_count")
 

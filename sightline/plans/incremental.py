@@ -38,24 +38,15 @@ from sightline.sources.parquet import read_detection_batches, read_detections, r
 from sightline.streaming.store import LoadStore
 
 
-# Largest batch (in rows, an upper bound on its distinct ids) whose ids are
-# broadcast to probe the stored id set; about 8 bytes per id plus hash overhead.
-MAX_BROADCAST_IDS = 4_000_000
-
-
-def drop_counted(survivors: DataFrame, counted_ids: DataFrame, batch_rows: int | None = None) -> DataFrame:
+def drop_counted(survivors: DataFrame, counted_ids: DataFrame) -> DataFrame:
     """Survivors whose id is not in ``counted_ids``; a null id matches a stored null id.
 
-    When the batch is known to have at most ``MAX_BROADCAST_IDS`` rows, its ids
-    are broadcast and the stored id set is only scanned and probed (no shuffle
-    of the history, which grows with every load); the few ids found are then
-    removed from the batch. Otherwise this is a plain anti-join, which Spark
-    plans as a sort-merge join.
+    Only stored ids that occur in the batch take part in the anti-join. Spark broadcasts
+    the batch's ids when they are small, so the history is then scanned but not shuffled.
     """
     seen = counted_ids.select(F.col(DET).alias("_seen"))
-    if batch_rows is not None and batch_rows <= MAX_BROADCAST_IDS:
-        batch_ids = F.broadcast(survivors.select(F.col(DET).alias("_id")))
-        seen = seen.join(batch_ids, seen["_seen"].eqNullSafe(batch_ids["_id"]), "left_semi")
+    batch_ids = survivors.select(F.col(DET).alias("_id"))
+    seen = seen.join(batch_ids, seen["_seen"].eqNullSafe(batch_ids["_id"]), "left_semi")
     return survivors.join(seen, survivors[DET].eqNullSafe(seen["_seen"]), "left_anti")
 
 
@@ -92,7 +83,7 @@ def fold_load(
     last = store.last_committed()
     survivors = D.dedup_detections(rows.select(LOC, DET, ITEM))
     if last is not None:
-        survivors = drop_counted(survivors, store.history("counted", last), row_count)
+        survivors = drop_counted(survivors, store.history("counted", last))
     store.write("counted", load, survivors)
     delta = C.item_counts(store.read("counted", load).drop("load"))
     previous = store.read("counts", last) if last is not None else None

@@ -14,11 +14,12 @@ from __future__ import annotations
 import sys
 import traceback
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sightline.columns import CAM, DET, ITEM, LOC, TS
 from sightline.operators.quality import split_quarantine
-from sightline.session import build_session
+from sightline.plans.tables import Tables
+from sightline.session import build_session, new_work_dir
 from sightline.sources.parquet import check_output_path, read_detections
 
 USAGE = "Usage: quarantine_job <detections_path> <quarantine_path> <clean_path>"
@@ -26,8 +27,8 @@ USAGE = "Usage: quarantine_job <detections_path> <quarantine_path> <clean_path>"
 
 def run_quarantine(spark: SparkSession, detections_path: str, quarantine_path: str, clean_path: str) -> tuple[int, int]:
     """Write both tables, replacing existing output; returns (quarantined rows, clean rows)."""
-    for out in (quarantine_path, clean_path):
-        check_output_path(out, [detections_path])
+    check_output_path(quarantine_path, [detections_path, clean_path])
+    check_output_path(clean_path, [detections_path])
     rows = read_detections(spark, detections_path, (LOC, CAM, DET, ITEM, TS))
     bad, good = split_quarantine(rows)
     bad.write.mode("overwrite").parquet(quarantine_path)
@@ -35,6 +36,13 @@ def run_quarantine(spark: SparkSession, detections_path: str, quarantine_path: s
     return spark.read.parquet(quarantine_path).count(), spark.read.parquet(clean_path).count()
 
 
+def quarantine_detections(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the job into a fresh folder and return the quarantine table as written."""
+    work = new_work_dir(spark, "quarantine_detections")
+    run_quarantine(spark, Tables(spark, folder).path("detections"), f"{work}/quarantine", f"{work}/clean")
+    return spark.read.parquet(f"{work}/quarantine")
+
+
 def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
     if len(args) != 3:

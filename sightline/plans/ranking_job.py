@@ -1,6 +1,7 @@
 """The batch ranking job: detections and locations in, top X items per location out.
 
     python -m sightline.plans.ranking_job <detections> <locations> <output> <top_x>
+    python -m sightline.plans.ranking_job --orphans <orphans> <detections> <locations> <output> <top_x>
     python -m sightline.plans.ranking_job --salted <detections> <locations> <output> <top_x> <buckets>
 
 One DataFrame plan from scan to sink: scan and check both inputs, keep one
@@ -42,8 +43,12 @@ SALTED_USAGE = "Usage: ranking_job --salted <detections_path> <locations_path> <
 
 def ranking_plan(detections: DataFrame, locations: DataFrame, x: int, salt_buckets: int | None = None) -> DataFrame:
     """The top ``x`` result rows as one lazy plan; salted in two phases when ``salt_buckets`` is set."""
-    counts = C.item_counts(D.dedup_detections(detections.select(LOC, DET, ITEM)))
-    known = L.keep_known(counts, locations)
+    return rank_survivors(D.dedup_detections(detections.select(LOC, DET, ITEM)), locations, x, salt_buckets)
+
+
+def rank_survivors(survivors: DataFrame, locations: DataFrame, x: int, salt_buckets: int | None = None) -> DataFrame:
+    """The top ``x`` rows from one row per detection id."""
+    known = L.keep_known(C.item_counts(survivors), locations)
     if salt_buckets is None:
         return R.top_x_items(known, x)
     return R.top_x_items_salted(known, x, salt_buckets)
@@ -67,13 +72,17 @@ def run_ranking_job(
     inputs = [detections_path, locations_path]
     check_output_path(output_path, inputs)
     if orphans_path:
-        check_output_path(orphans_path, inputs)
+        check_output_path(orphans_path, [*inputs, output_path])
     detections = read_detections(spark, detections_path)
     locations = read_locations(spark, locations_path)
-    write_result(ranking_plan(detections, locations, x, salt_buckets), output_path, inputs)
+    survivors = D.dedup_detections(detections.select(LOC, DET, ITEM))
     if orphans_path:
-        orphans = L.orphan_detections(D.dedup_detections(detections), locations)
-        orphans.write.mode("overwrite").parquet(orphans_path)
+        # Both outputs derive from the survivors, so they are written once.
+        kept = new_work_dir(spark, "survivors")
+        survivors.write.parquet(kept)
+        survivors = spark.read.schema(survivors.schema).parquet(kept)
+        L.orphan_detections(survivors, locations).write.mode("overwrite").parquet(orphans_path)
+    write_result(rank_survivors(survivors, locations, x, salt_buckets), output_path, inputs)
     return read_result(spark, output_path)
 
 
@@ -84,6 +93,13 @@ def ranking_job(spark: SparkSession, folder: str, x: int = 10) -> DataFrame:
     return run_ranking_job(spark, t.path("detections"), t.path("locations"), out, x)
 
 
+def orphan_detections(spark: SparkSession, folder: str, x: int = 10) -> DataFrame:
+    """Run the job with its orphan table beside the ranking, and return the orphans as written."""
+    t, work = Tables(spark, folder), new_work_dir(spark, "orphan_detections")
+    run_ranking_job(spark, t.path("detections"), t.path("locations"), f"{work}/result", x, orphans_path=f"{work}/orphans")
+    return spark.read.parquet(f"{work}/orphans")
+
+
 def ranking_job_salted(spark: SparkSession, folder: str, x: int = 10, buckets: int = 10) -> DataFrame:
     t = Tables(spark, folder)
     out = new_work_dir(spark, "ranking_job_salted") + "/result"
@@ -100,6 +116,9 @@ def parquet_roundtrip(spark: SparkSession, folder: str, x: int = 10) -> DataFram
 
 def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
+    orphans = None
+    if args[:1] == ["--orphans"] and len(args) > 1:
+        orphans, args = args[1], args[2:]
     salted = bool(args) and args[0] == "--salted"
     if salted:
         args = args[1:]
@@ -116,7 +135,7 @@ def main(argv: list[str] | None = None) -> int:
     owns_session = SparkSession.getActiveSession() is None
     spark = build_session(app_name=f"ranking-top{x}")
     try:
-        run_ranking_job(spark, args[0], args[1], args[2], x, salt_buckets=buckets)
+        run_ranking_job(spark, args[0], args[1], args[2], x, salt_buckets=buckets, orphans_path=orphans)
         print(f"Ranking written to {args[2]}")
         return 0
     except Exception:

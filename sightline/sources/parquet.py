@@ -94,21 +94,22 @@ def read_shard_counts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SHARD_COUNT_SCHEMA).parquet(path)
 
 
-def _normal(path: str) -> str:
-    """Comparable form of a path: local paths made absolute (with or without ``file:``), URIs as given."""
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    if "://" not in path:
-        path = os.path.abspath(path)
-    return path.rstrip("/") + "/"
-
-
-def check_output_path(output_path: str, input_paths: Iterable[str]) -> None:
-    """Refuse an output that equals or lies inside an input: overwrite would delete it."""
-    out = _normal(output_path)
-    for src in input_paths:
-        if out.startswith(_normal(src)):
-            raise ValueError(f"output path {output_path} equals or lies inside input {src}")
+def _qualified(path: str) -> str:
+    """The path with its file system and authority, so that different spellings compare equal."""
+    spark = SparkSession.active()
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    base = spark._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration())
+    home = spark._jvm.org.apache.hadoop.fs.Path(f"file:{os.getcwd()}" if base.getScheme() == "file" else "/")
+    return hadoop_path.makeQualified(base, home).toString().rstrip("/") + "/"
+
+
+def check_output_path(output_path: str, other_paths: Iterable[str]) -> None:
+    """Refuse an output that equals, holds or lies inside an input or another output: overwrite would delete it."""
+    out = _qualified(output_path)
+    for other in other_paths:
+        taken = _qualified(other)
+        if out.startswith(taken) or taken.startswith(out):
+            raise ValueError(f"output path {output_path} overlaps {other}")
 
 
 def write_result(df: DataFrame, output_path: str, input_paths: Iterable[str] = ()) -> None:

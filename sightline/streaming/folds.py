@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.columns import BATCH, CAM, CNT, DET, ITEM, LOC, RANK, RECEIVED, TS
+from sightline.columns import BATCH, BATCH_SCHEMA, CAM, CNT, DET, ITEM, LOC, RANK, RECEIVED, TS
 from sightline.functions.ordering import keep_first
 from sightline.functions.timebins import floor_ms
 from sightline.operators import locations as L
@@ -46,13 +46,15 @@ class FirstDeliveries:
         last = store.last_committed()
         first = keep_first(rows, [DET], self.order)
         if last is not None:
-            first = drop_counted(first, store.history("emitted", last).select(DET), row_count)
+            first = drop_counted(first, store.history("emitted", last).select(DET))
         store.write("emitted", batch, first)
         store.commit(batch)
         return True
 
     def result(self) -> DataFrame:
         last = self.store.last_committed()
+        if last is None:
+            return self.store.spark.createDataFrame([], BATCH_SCHEMA)
         return self.store.history("emitted", last)
 
 
@@ -125,7 +127,7 @@ class WindowedCounts:
         )
         first = keep_first(kept.select(LOC, DET, ITEM, TS), [DET], (LOC, ITEM, TS))
         if last is not None:
-            first = drop_counted(first, store.seen_ids(last), row_count)
+            first = drop_counted(first, store.seen_ids(last))
         # Late rows and newly kept rows leave in one job, split into two folders.
         both = late_rows.withColumn("kind", F.lit("late")).unionByName(
             first.select(
@@ -183,13 +185,6 @@ class WindowedCounts:
             F.timestamp_millis("_start").alias(WINDOW_START), LOC, F.col(R.RANK_NO).cast("string").alias(RANK), ITEM
         )
 
-    def finish(self) -> None:
-        """End of stream: every window still open closes now and is emitted."""
-        last = self.store.last_committed()
-        if last is None or self.locations is None:
-            return
-        self.store.write("ranked_at_end", last, self._rank(self.store.read_windows(last, closed=False)))
-
     def counts(self) -> DataFrame:
         """Final counts with every window closed: all windows closed on the way plus the last open ones."""
         last = self.store.last_committed()
@@ -209,7 +204,12 @@ class WindowedCounts:
         rows = self.store.history_with_load("rows", last).where(F.col("kind") == F.lit("late"))
         return rows.select(BATCH, DET, LOC, ITEM, TS, "watermark_ms", "lateness_ms")
 
-    def rankings(self) -> DataFrame:
+    def rankings(self, stream_ended: bool = False) -> DataFrame:
+        """Rankings of closed windows; with ``stream_ended``, windows still open close now."""
         last = self.store.last_committed()
+        if last is None:
+            return self._rank(self.store.history_with_load("windows", None))
         emitted = self.store.history("ranked", last)
-        return emitted.unionByName(self.store.read("ranked_at_end", last))
+        if stream_ended:
+            emitted = emitted.unionByName(self._rank(self.store.read_windows(last, closed=False)))
+        return emitted

@@ -20,7 +20,7 @@ from sightline.plans.incremental import fold_load
 from sightline.session import build_session
 from sightline.sources.parquet import read_locations
 from sightline.streaming.folds import WINDOW_END, WINDOW_START, FirstDeliveries, WindowedCounts
-from sightline.streaming.source import by_batch, read_batch_stream, run_until_drained
+from sightline.streaming.source import by_batch, read_ready_batches, run_until_drained
 from sightline.streaming.store import LoadStore
 
 HOUR_MS = 3_600_000
@@ -29,7 +29,7 @@ WATERMARK_DELAY_MS = 600_000
 
 
 def _drain(spark: SparkSession, feed_path: str, work_dir: str, apply) -> None:
-    run_until_drained(read_batch_stream(spark, feed_path), by_batch(apply), f"{work_dir}/checkpoint")
+    run_until_drained(read_ready_batches(spark, feed_path), by_batch(feed_path, apply), f"{work_dir}/checkpoint")
 
 
 def stream_first_deliveries(spark: SparkSession, feed_path: str, work_dir: str) -> DataFrame:
@@ -88,7 +88,6 @@ def _windowed(
     locations = read_locations(spark, locations_path) if locations_path else None
     fold = WindowedCounts(LoadStore(spark, f"{work_dir}/state"), width_ms, slide_ms, delay_ms, locations, x)
     _drain(spark, feed_path, work_dir, fold.apply)
-    fold.finish()
     return fold
 
 
@@ -122,9 +121,15 @@ def stream_hourly_top_items(
     work_dir: str,
     x: int = 10,
     delay_ms: int = WATERMARK_DELAY_MS,
+    stream_ended: bool = False,
 ) -> DataFrame:
-    """Top ``x`` items per known location and hourly window, each window emitted once it closes."""
-    return _windowed(spark, feed_path, work_dir, HOUR_MS, None, delay_ms, locations_path, x).rankings()
+    """Top ``x`` items per known location and hourly window, each window emitted once it closes.
+
+    Windows that are still open are ranked only with ``stream_ended``, when no more
+    batches will come.
+    """
+    fold = _windowed(spark, feed_path, work_dir, HOUR_MS, None, delay_ms, locations_path, x)
+    return fold.rankings(stream_ended)
 
 
 # Stream jobs by command-line name: (function, whether it takes a locations path).

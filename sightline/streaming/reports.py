@@ -1,68 +1,68 @@
-"""Streaming queries over a data folder: land the batch feed, then run the library stream job.
+"""The stream jobs over the tables of a data folder.
 
-Each function takes (spark, sf_dir), writes the feed (one file per batch) into
-a fresh work folder and returns the job's final result. The ``*_SQL``
-constants state the same results over the detection_batches and locations
-tables.
+Each function takes (spark, folder), lands the folder's ``detection_batches`` as a
+feed in a fresh work folder and returns the job's final result. The ``*_SQL``
+constants state the same results over the tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from _checks.streaming.feed import landed_feed
+from sightline.plans.tables import Tables
 from sightline.session import new_work_dir
 from sightline.streaming import jobs as S
+from sightline.streaming.source import land_batches
 
 
-def _prepare(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str]:
-    work = new_work_dir(spark, name)
-    feed_root = new_work_dir(spark, "feed")
-    return landed_feed(spark, sf_dir, feed_root), work
+def _prepare(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    feed = new_work_dir(spark, "feed")
+    land_batches(Tables(spark, folder).batches, feed)
+    return feed, new_work_dir(spark, name)
 
 
-def _locations(sf_dir: str) -> str:
-    return f"{sf_dir.rstrip('/')}/locations.parquet"
+def _locations(folder: str) -> str:
+    return f"{folder.rstrip('/')}/locations.parquet"
 
 
-def streaming_dedup_detections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    feed, work = _prepare(spark, sf_dir, "streaming_dedup_detections")
+def streaming_dedup_detections(spark: SparkSession, folder: str) -> DataFrame:
+    feed, work = _prepare(spark, folder, "streaming_dedup_detections")
     return S.stream_first_deliveries(spark, feed, work)
 
 
-def streaming_item_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    feed, work = _prepare(spark, sf_dir, "streaming_item_counts")
+def streaming_item_counts(spark: SparkSession, folder: str) -> DataFrame:
+    feed, work = _prepare(spark, folder, "streaming_item_counts")
     return S.stream_item_counts(spark, feed, work)
 
 
-def streaming_ranking_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    feed, work = _prepare(spark, sf_dir, "streaming_ranking_job")
-    return S.stream_ranking(spark, feed, _locations(sf_dir), work)
+def streaming_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    feed, work = _prepare(spark, folder, "streaming_ranking_job")
+    return S.stream_ranking(spark, feed, _locations(folder), work)
 
 
-def streaming_orphan_detections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    feed, work = _prepare(spark, sf_dir, "streaming_orphan_detections")
-    return S.stream_orphans(spark, feed, _locations(sf_dir), work)
+def streaming_orphan_detections(spark: SparkSession, folder: str) -> DataFrame:
+    feed, work = _prepare(spark, folder, "streaming_orphan_detections")
+    return S.stream_orphans(spark, feed, _locations(folder), work)
 
 
-def streaming_windowed_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    feed, work = _prepare(spark, sf_dir, "streaming_windowed_counts")
+def streaming_windowed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    feed, work = _prepare(spark, folder, "streaming_windowed_counts")
     return S.stream_windowed_counts(spark, feed, work)
 
 
-def streaming_sliding_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    feed, work = _prepare(spark, sf_dir, "streaming_sliding_counts")
+def streaming_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
+    feed, work = _prepare(spark, folder, "streaming_sliding_counts")
     return S.stream_sliding_counts(spark, feed, work)
 
 
-def streaming_late_detections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    feed, work = _prepare(spark, sf_dir, "streaming_late_detections")
+def streaming_late_detections(spark: SparkSession, folder: str) -> DataFrame:
+    feed, work = _prepare(spark, folder, "streaming_late_detections")
     return S.stream_late_detections(spark, feed, work)
 
 
-def streaming_hourly_top_items(spark: SparkSession, sf_dir: str) -> DataFrame:
-    feed, work = _prepare(spark, sf_dir, "streaming_hourly_top_items")
-    return S.stream_hourly_top_items(spark, feed, _locations(sf_dir), work)
+def streaming_hourly_top_items(spark: SparkSession, folder: str) -> DataFrame:
+    feed, work = _prepare(spark, folder, "streaming_hourly_top_items")
+    return S.stream_hourly_top_items(spark, feed, _locations(folder), work, stream_ended=True)
 
 
 STREAMING_DEDUP_DETECTIONS_SQL = """

@@ -1,12 +1,15 @@
 """The detection batch feed as a Structured Streaming source.
 
-The feed is a folder of Parquet files, one file per delivery batch, landing
-in batch order. It is read with the declared batch schema (never inferred)
-and at most one file per trigger, so each micro-batch is one delivery batch.
+A delivery batch can have any number of files. They lie in
+``<feed>/batches/batch_id=<n>/``, and once all are there, a marker file with the
+batch's number appears in ``<feed>/ready/``. The stream reads the markers, one per
+trigger, and each trigger takes the whole folder of its batch. A batch without a
+marker isn't complete and isn't read.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,32 +18,47 @@ from pyspark.sql import functions as F
 from sightline.columns import BATCH, BATCH_SCHEMA, TS
 
 
-def read_batch_stream(spark: SparkSession, feed_path: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(BATCH_SCHEMA)
-        .option("maxFilesPerTrigger", int(files_per_trigger))
-        .parquet(feed_path)
-    )
+def publish_batch(spark: SparkSession, feed: str, batch: int) -> None:
+    """Mark a batch as complete; a batch can be published once."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{feed}/ready/{batch:012d}")
+    marker = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
+    marker.write(bytearray(str(batch), "ascii"))
+    marker.close()
+    time.sleep(0.002)  # markers are read in the order of their times, which count milliseconds
 
 
-def by_batch(apply: Callable[[int, DataFrame, int, int | None], object]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler that applies ``apply(batch_id, rows, row_count, max_event_ms)``
-    per delivery batch.
+def land_batches(batches: DataFrame, feed: str) -> None:
+    """Add batches to a feed: their rows in one parallel write, then their markers in order."""
+    spark = batches.sparkSession
+    batches.write.mode("append").partitionBy(BATCH).parquet(f"{feed}/batches")
+    for batch in sorted(int(r[0]) for r in batches.select(BATCH).distinct().collect()):
+        publish_batch(spark, feed, batch)
 
-    A micro-batch normally holds one delivery batch; if it holds several, they
-    are applied in ascending ``batch_id`` order. One small aggregation brings
-    each batch's row count and largest event time to the driver (one row per
-    batch). The micro-batch is cached while it is applied.
-    """
 
-    def handle(micro_batch: DataFrame, epoch_id: int) -> None:
-        micro_batch.persist()
-        try:
-            stats = micro_batch.groupBy(BATCH).agg(F.count(F.lit(1)), F.max(TS)).collect()
-            for b, n, latest in sorted((int(r[0]), int(r[1]), r[2]) for r in stats):
-                apply(b, micro_batch.where(F.col(BATCH) == F.lit(b)), n, None if latest is None else int(latest))
-        finally:
-            micro_batch.unpersist()
+def read_batch(spark: SparkSession, feed: str, batch: int) -> DataFrame:
+    """All rows of one complete batch."""
+    rows = spark.read.schema(BATCH_SCHEMA).option("basePath", f"{feed}/batches")
+    return rows.parquet(f"{feed}/batches/{BATCH}={batch}").select(*BATCH_SCHEMA.names)
+
+
+def read_ready_batches(spark: SparkSession, feed: str) -> DataFrame:
+    """The numbers of complete batches as a stream, one per trigger."""
+    return spark.readStream.option("maxFilesPerTrigger", 1).text(f"{feed}/ready")
+
+
+def by_batch(
+    feed: str, apply: Callable[[int, DataFrame, int, int | None], object]
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that applies ``apply(batch_id, rows, row_count, max_event_ms)`` to each batch."""
+
+    def handle(ready: DataFrame, epoch_id: int) -> None:
+        for batch in sorted(int(r[0]) for r in ready.collect()):
+            rows = read_batch(ready.sparkSession, feed, batch).persist()
+            try:
+                count, latest = rows.agg(F.count(F.lit(1)), F.max(TS)).first()
+                apply(batch, rows, count, latest)
+            finally:
+                rows.unpersist()
 
     return handle
 
@@ -48,7 +66,7 @@ def by_batch(apply: Callable[[int, DataFrame, int, int | None], object]) -> Call
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, one trigger after another, then stop.
 
-    The checkpoint records which files each micro-batch read and which ones
+    The checkpoint records which markers each micro-batch read and which ones
     were committed, so a restart replays at most the last uncommitted
     micro-batch; the handler skips batches it has already committed.
     """

@@ -64,6 +64,8 @@ class LoadStore:
         f"{BATCH} bigint, {DET} bigint, {LOC} bigint, {ITEM} string, {TS} bigint, "
         "watermark_ms bigint, lateness_ms bigint, kind string"
     )
+    WINDOWS_SCHEMA = f"_start bigint, {LOC} bigint, {ITEM} string, {CNT} bigint, closed boolean"
+    SCHEMAS = {"rows": ROWS_SCHEMA, "windows": WINDOWS_SCHEMA}
 
     def read_rows(self, load: int, kind: str) -> DataFrame:
         """One side (``late`` or ``seen``) of a load's row table; empty when the load had none."""
@@ -81,8 +83,7 @@ class LoadStore:
         Read with a declared schema, so a load whose window table is empty
         still reads as an empty table.
         """
-        schema = f"_start bigint, {LOC} bigint, {ITEM} string, {CNT} bigint, closed boolean"
-        df = self.spark.read.schema(schema).parquet(self._path("windows", load))
+        df = self.spark.read.schema(self.WINDOWS_SCHEMA).parquet(self._path("windows", load))
         return df.where(F.col("closed") == F.lit(bool(closed))).drop("closed")
 
     def history(self, table: str, upto: int) -> DataFrame:
@@ -94,9 +95,15 @@ class LoadStore:
         df = self.spark.read.parquet(self._path(table))
         return df.where(F.col(LOAD) <= F.lit(int(upto))).drop(LOAD)
 
-    def history_with_load(self, table: str, upto: int) -> DataFrame:
-        df = self.spark.read.parquet(self._path(table))
-        return df.where(F.col(LOAD) <= F.lit(int(upto)))
+    def history_with_load(self, table: str, upto: int | None) -> DataFrame:
+        """The same with the load column, for tables with a declared schema; empty before the first load.
+
+        The declared schema also holds where the first loads wrote no rows and so no files.
+        """
+        schema = f"{self.SCHEMAS[table]}, {LOAD} int"
+        if upto is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._path(table)).where(F.col(LOAD) <= F.lit(int(upto)))
 
     def commit(self, load: int, values: dict[str, int | None] | None = None) -> None:
         """Mark ``load`` committed, storing small per-load ``values`` (bigint) in the marker."""

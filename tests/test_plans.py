@@ -59,7 +59,7 @@ def test_small_batches_probe_the_stored_ids_without_shuffling_them(spark):
 
     history = spark.range(0, 100_000).select(F.col("id").alias(DET))
     batch = spark.range(99_990, 100_010).select(F.col("id").alias(DET), F.lit(1).alias(LOC), F.lit("a").alias(ITEM))
-    kept = drop_counted(batch, history, batch_rows=20)
+    kept = drop_counted(batch, history)
     text = plan_text(kept)
     assert "BroadcastHashJoin" in text
     assert "Exchange hashpartitioning" not in text and "SortMergeJoin" not in text

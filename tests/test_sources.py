@@ -69,7 +69,7 @@ def test_rerun_replaces_output(spark, scratch):
     assert sorted(tuple(r) for r in again.collect()) == [(1, "1", "b")]
 
 
-def test_output_inside_input_is_refused(scratch):
+def test_output_that_overlaps_an_input_is_refused(spark, scratch):
     with pytest.raises(ValueError):
         check_output_path(f"{scratch}/in/out", [f"{scratch}/in"])
     with pytest.raises(ValueError):
@@ -78,6 +78,8 @@ def test_output_inside_input_is_refused(scratch):
         check_output_path(f"file:{scratch}/in/out", [f"{scratch}/in"])
     with pytest.raises(ValueError):
         check_output_path(f"{scratch}/in/../in/x", [f"file://{scratch}/in"])
+    with pytest.raises(ValueError):
+        check_output_path(scratch, [f"{scratch}/in"])  # the output would hold the input
     check_output_path(f"{scratch}/input2", [f"{scratch}/in"])
 
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import glob
 import os
-import time
 from datetime import datetime, timezone
 
 import pytest
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from sightline.columns import BATCH, BATCH_SCHEMA
 from sightline.plans.incremental import batch_loads, fold_load, run_incremental
 from sightline.streaming import jobs as S
+from sightline.streaming.source import land_batches
 from sightline.streaming.store import LoadStore
 
 HOUR = 3_600_000
@@ -47,14 +46,11 @@ def feed_rows():
     ]
 
 
-def write_feed(spark, folder, batches, base_time):
+def write_feed(spark, folder, batches, files=1):
+    """Land some of the batches, each in ``files`` files."""
     df = spark.createDataFrame(feed_rows(), BATCH_SCHEMA)
-    for i, b in enumerate(batches):
-        path = f"{folder}/batch-{b:05d}"
-        df.where(F.col(BATCH) == b).coalesce(1).write.mode("overwrite").parquet(path)
-        for f in glob.glob(f"{path}/*.parquet"):
-            os.utime(f, (base_time + b, base_time + b))
-    return f"{folder}/batch-*/*.parquet"
+    land_batches(df.where(F.col(BATCH).isin(batches)).repartition(files), folder)
+    return folder
 
 
 def test_fold_counts_each_id_once_and_skips_committed_loads(spark, scratch):
@@ -93,11 +89,10 @@ def test_incremental_ranking_after_restart_matches_one_run(spark, scratch):
 
 
 def test_stream_counts_and_restart(spark, scratch):
-    now = time.time() - 100
-    feed = write_feed(spark, f"{scratch}/feed", [1, 2], now)
+    feed = write_feed(spark, f"{scratch}/feed", [1, 2])
     work = f"{scratch}/work"
     S.stream_item_counts(spark, feed, work)
-    write_feed(spark, f"{scratch}/feed", [3], now)
+    write_feed(spark, f"{scratch}/feed", [3])
     resumed = rows(S.stream_item_counts(spark, feed, work))
     fresh = rows(S.stream_item_counts(spark, feed, f"{scratch}/fresh"))
     assert resumed == fresh
@@ -106,7 +101,7 @@ def test_stream_counts_and_restart(spark, scratch):
 
 
 def test_stream_first_deliveries(spark, scratch):
-    feed = write_feed(spark, f"{scratch}/feed", [1, 2, 3], time.time() - 100)
+    feed = write_feed(spark, f"{scratch}/feed", [1, 2, 3])
     out = S.stream_first_deliveries(spark, feed, f"{scratch}/work")
     got = {r["detection_oid"]: (r["batch_id"], r["item_name"]) for r in out.collect()}
     assert got == {
@@ -123,7 +118,7 @@ def test_stream_first_deliveries(spark, scratch):
 
 
 def test_stream_windows_watermark_and_late_rows(spark, scratch):
-    feed = write_feed(spark, f"{scratch}/feed", [1, 2, 3], time.time() - 100)
+    feed = write_feed(spark, f"{scratch}/feed", [1, 2, 3])
     late = rows(S.stream_late_detections(spark, feed, f"{scratch}/late"))
     # Batch 2's watermark is batch 1's largest event time minus 10 minutes.
     wm = T0 + 20 * 60_000 - 600_000
@@ -137,27 +132,64 @@ def test_stream_windows_watermark_and_late_rows(spark, scratch):
     assert sum(r[3] for r in got) == 7
 
 
-def test_feed_is_read_one_batch_per_trigger_in_order(spark, scratch):
-    from sightline.streaming.source import read_batch_stream, run_until_drained
+def test_feed_is_read_one_whole_batch_per_trigger_in_order(spark, scratch):
+    from sightline.streaming.source import by_batch, read_ready_batches, run_until_drained
 
-    feed = write_feed(spark, f"{scratch}/feed", [1, 2, 3], time.time() - 100)
-    seen: list[list[int]] = []
+    feed = write_feed(spark, f"{scratch}/feed", [1, 2, 3], files=3)
+    seen: list[tuple[int, int]] = []
+    handler = by_batch(feed, lambda batch, rows, count, latest: seen.append((batch, count)))
+    run_until_drained(read_ready_batches(spark, feed), handler, f"{scratch}/ckpt")
+    assert seen == [(1, 4), (2, 4), (3, 4)]
 
-    def record(micro_batch, epoch_id):
-        seen.append(sorted(int(r[0]) for r in micro_batch.select(BATCH).distinct().collect()))
 
-    run_until_drained(read_batch_stream(spark, feed), record, f"{scratch}/ckpt")
-    assert seen == [[1], [2], [3]]
-    union = spark.read.schema(BATCH_SCHEMA).parquet(feed)
-    assert union.count() == len(feed_rows())
+@pytest.mark.parametrize("job", ["first_deliveries", "item_counts", "windowed_counts", "sliding_counts"])
+def test_batches_of_several_files_count_whole(spark, scratch, job):
+    run = S.JOBS[job][0]
+    one = rows(run(spark, write_feed(spark, f"{scratch}/one", [1, 2, 3]), f"{scratch}/a"))
+    assert one and rows(run(spark, write_feed(spark, f"{scratch}/many", [1, 2, 3], files=4), f"{scratch}/b")) == one
+
+
+def test_a_published_batch_cannot_be_published_again(spark, scratch):
+    feed = write_feed(spark, f"{scratch}/feed", [1])
+    with pytest.raises(Exception, match="exist"):
+        write_feed(spark, feed, [1])
+
+
+def test_windowed_stream_starts_with_a_batch_without_times(spark, scratch):
+    feed = f"{scratch}/feed"
+    untimed = spark.createDataFrame(feed_rows(), BATCH_SCHEMA).where(F.col(BATCH) == 1)
+    land_batches(untimed.withColumn("timestamp_detected", F.lit(None).cast("bigint")), feed)
+    write_feed(spark, feed, [2])
+    counts = S.stream_windowed_counts(spark, feed, f"{scratch}/work")
+    # Batch 1 has no times, so batch 2 has no watermark, and its ids 11, 12, 13 and the null id count.
+    assert sum(r["item_count"] for r in counts.collect()) == 4
+
+
+def test_orphans_and_window_rankings_by_hand(spark, scratch):
+    feed, places = write_feed(spark, f"{scratch}/feed", [1, 2, 3]), locations_path(spark, scratch)
+    orphans = S.stream_orphans(spark, feed, places, f"{scratch}/orphans")
+    assert [(r["detection_oid"], r["reason"]) for r in orphans.collect()] == [(17, "unknown_location")]
+    closed = S.stream_hourly_top_items(spark, feed, places, f"{scratch}/top")
+    hours = {(int(r[0].timestamp() * 1000) - T0) // HOUR for r in closed.collect()}
+    assert hours == {0, 1}  # the window from 02:00 on is still open
+    ended = S.stream_hourly_top_items(spark, feed, places, f"{scratch}/top", stream_ended=True)
+    got = sorted(((int(r[0].timestamp() * 1000) - T0) // HOUR, r[1], r[2], r[3]) for r in ended.collect() if r[1] == 2)
+    assert got == [(0, 2, "1", "bus"), (2, 2, "1", "bus")]
+
+
+def test_sliding_counts_by_hand(spark, scratch):
+    feed = write_feed(spark, f"{scratch}/feed", [1])
+    got = S.stream_sliding_counts(spark, feed, f"{scratch}/work").where("item_name = 'bus'")
+    # Seen at 00:10: in the windows that start at 23:15, 23:30, 23:45 and 00:00.
+    starts = sorted((int(r[0].timestamp() * 1000) - T0) // 60_000 for r in got.collect())
+    assert starts == [-45, -30, -15, 0]
 
 
 def test_windowed_stream_restart_matches_one_run(spark, scratch):
-    now = time.time() - 100
-    feed = write_feed(spark, f"{scratch}/feed", [1], now)
+    feed = write_feed(spark, f"{scratch}/feed", [1])
     work = f"{scratch}/work"
     S.stream_hourly_top_items(spark, feed, locations_path(spark, scratch), work)
-    write_feed(spark, f"{scratch}/feed", [2, 3], now)
+    write_feed(spark, f"{scratch}/feed", [2, 3])
     resumed = rows(S.stream_hourly_top_items(spark, feed, locations_path(spark, scratch), work))
     fresh = rows(S.stream_hourly_top_items(spark, feed, locations_path(spark, scratch), f"{scratch}/fresh"))
     assert resumed == fresh
@@ -187,6 +219,6 @@ def test_incremental_and_stream_command_lines(spark, scratch):
     again = I.run_incremental_ranking(spark, det, batches, locs, f"{scratch}/state", 2)
     # Location 1: car 4; cat, dog and the null item tie at 1, and cat sorts first.
     assert rows(again) == [(1, "1", "car"), (1, "2", "cat"), (2, "1", "bus")]
-    feed = write_feed(spark, f"{scratch}/feed", [1, 2, 3], time.time() - 100)
+    feed = write_feed(spark, f"{scratch}/feed", [1, 2, 3])
     assert J.main(["ranking", feed, f"{scratch}/work", locs]) == 0
     assert spark.range(1).count() == 1
