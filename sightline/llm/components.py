@@ -26,8 +26,7 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = staged(large.distinct(), "edges")
+        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = staged(small.union(least).distinct(), "edges")
+        hung = F.inline(F.array(*(F.struct(F.col(c).alias("u"), F.col("m").alias("v")) for c in "uv")))
+        edges = staged(large.join(least, "u").select(hung).filter("u <> v").distinct(), "edges")

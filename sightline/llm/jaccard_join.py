@@ -134,7 +134,7 @@ def candidate_pairs(members: DataFrame, leaders: bool) -> DataFrame:
             a, b = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    several = tiles.filter(F.size("id") > 1).select("id", "group", "n_shingles", "bitmap")
+    several = tiles.filter(F.array_min("group") < F.array_max("group")).select("id", "group", "n_shingles", "bitmap")
     return several.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -178,13 +178,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = staged(shingle_table(docs, tiles.select("id").distinct()), "shingle-sets")
     about = classes.select("id", "n_shingles", "bitmap")
     members = tiles.join(about.withColumn("group", F.col("id")), "id")
-    links = staged(exact_links(candidate_pairs(members, leaders=True), sets), "links")
-    roots = components(links)
+    roots = components(exact_links(candidate_pairs(members, leaders=True), sets))
 
     grouped = about.join(roots.toDF("id", "root"), "id", "left").withColumn("group", F.coalesce("root", "id")).drop("root")
     more = staged(exact_links(candidate_pairs(tiles.join(grouped, "id"), leaders=False), sets), "links")
     if not more.isEmpty():
-        roots = components(links.union(more))
+        roots = components(roots.toDF("a", "b").union(more))
     roots = classes.join(roots.toDF("id", "root"), "id", "left").select("set_key", F.coalesce("root", "id").alias("root"))
     found = sketch.select("doc_id", "n_shingles", "set_key").join(roots, "set_key", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
