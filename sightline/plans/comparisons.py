@@ -15,8 +15,10 @@ from sightline.operators import counts as C
 from sightline.operators import dedup as D
 from sightline.operators import locations as L
 from sightline.operators import ranking as R
+from sightline.plans.ranking_job import run_ranking_job
 from sightline.plans.reports import SURVIVORS_SQL_CTE, counts, known_counts
 from sightline.plans.tables import Tables
+from sightline.session import new_work_dir
 
 # Likelihood ratios from here on arise by chance in one case of a thousand.
 CHANCE_LIMIT = 10.83
@@ -205,3 +207,49 @@ WITH names AS (
 SELECT item_a, item_b, detection_count, detection_count::DOUBLE / (x.n + y.n - detection_count) AS overlap
 FROM pairs JOIN ids x ON x.item_name = item_a JOIN ids y ON y.item_name = item_b
 """
+
+
+def audited_ranking_job(spark: SparkSession, folder: str, x: int = 10) -> DataFrame:
+    """Run the ranking job with its orphan table, and say per location what became of every input row.
+
+    A row is a repeat of its detection, an orphan, part of a top ``x`` item, or part of
+    another item. Ranked and orphaned rows are counted from the tables as written.
+    """
+    t, work = Tables(spark, folder), new_work_dir(spark, "audited_ranking_job")
+    paths = t.path("detections"), t.path("locations"), f"{work}/result"
+    top = run_ranking_job(spark, *paths, x, orphans_path=f"{work}/orphans").select(LOC, F.col(ITEM).alias("item"))
+    survivors = counts(t)
+    ranked = survivors.join(top, [survivors[LOC] == top[LOC], survivors[ITEM].eqNullSafe(top["item"])], "left_semi")
+    parts = {
+        "input_rows": t.detections.groupBy(LOC).agg(F.count(F.lit(1)).alias(CNT)),
+        "survivors": survivors,
+        "orphan_rows": spark.read.parquet(f"{work}/orphans").groupBy(LOC).agg(F.count(F.lit(1)).alias(CNT)),
+        "ranked_rows": ranked,
+    }
+    stacked = None
+    for part, rows in parts.items():
+        rows = rows.select(LOC, *((F.col(CNT) if name == part else F.lit(0).cast("bigint")).alias(name) for name in parts))
+        stacked = rows if stacked is None else stacked.union(rows)
+    sums = stacked.groupBy(LOC).agg(*(F.sum(name).alias(name) for name in parts))
+    repeated = (F.col("input_rows") - F.col("survivors")).alias("repeated_rows")
+    unranked = (F.col("survivors") - F.col("orphan_rows") - F.col("ranked_rows")).alias("unranked_rows")
+    return sums.select(LOC, "input_rows", repeated, "orphan_rows", "ranked_rows", unranked)
+
+
+AUDITED_RANKING_JOB_SQL = f"""
+WITH {SURVIVORS_SQL_CTE.rstrip()}, kept AS (
+  SELECT c.geographical_location_oid, sum(c.item_count) AS survivors,
+         sum(CASE WHEN r.rank_no IS NULL THEN c.item_count ELSE 0 END) AS orphan_rows,
+         sum(CASE WHEN r.rank_no <= 10 THEN c.item_count ELSE 0 END) AS ranked_rows,
+         sum(CASE WHEN r.rank_no > 10 THEN c.item_count ELSE 0 END) AS unranked_rows
+  FROM counts c LEFT JOIN ranked r
+    ON c.geographical_location_oid = r.geographical_location_oid AND c.item_name IS NOT DISTINCT FROM r.item_name
+  GROUP BY ALL
+), input AS (
+  SELECT geographical_location_oid, count(*) AS input_rows FROM detections GROUP BY ALL
+)
+SELECT i.geographical_location_oid, input_rows, (input_rows - coalesce(survivors, 0))::BIGINT AS repeated_rows,
+       coalesce(orphan_rows, 0)::BIGINT AS orphan_rows, coalesce(ranked_rows, 0)::BIGINT AS ranked_rows,
+       coalesce(unranked_rows, 0)::BIGINT AS unranked_rows
+FROM input i LEFT JOIN kept k ON i.geographical_location_oid IS NOT DISTINCT FROM k.geographical_location_oid
+"""

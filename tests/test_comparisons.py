@@ -10,7 +10,7 @@ from helpers import detections, full_detections, locations
 
 from sightline.plans import comparisons as K
 
-WITH_SQL = ["location_item_trend", "top_x_items_per_area", "reconcile_shard_counts", "confused_items"]
+WITH_SQL = ["location_item_trend", "top_x_items_per_area", "reconcile_shard_counts", "confused_items", "audited_ranking_job"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -65,3 +65,10 @@ def test_area_of_an_address(spark):
     }
     rows = spark.createDataFrame([(a,) for a in areas], "address string")
     assert [r[0] for r in rows.select(K.area_of(rows["address"])).collect()] == list(areas.values())
+
+
+def test_audit_accounts_for_every_row(spark, scratch):
+    rows = [(1, 1, "cat"), (1, 2, "cat"), (1, 3, None), (2, 3, None), (2, 4, "dog"), (None, 5, "dog"), (None, 1, "dog")]
+    folder = saved(scratch, detections(spark, rows), locations(spark, [(1, "a"), (1, "b")]))
+    got = {tuple(r) for r in K.audited_ranking_job(spark, folder, x=1).collect()}
+    assert got == {(1, 3, 0, 0, 2, 1), (2, 2, 1, 1, 0, 0), (None, 2, 1, 1, 0, 0)}
