@@ -111,11 +111,16 @@ def mix(docs: DataFrame, entropy: float | None = None, repeats: float | None = M
 
 
 def repeat_sources(docs: DataFrame, repeats: float = MOST_REPEATS) -> DataFrame:
-    """``docs`` with each row as often as the mix uses it, at least once."""
-    uses = mix(docs, repeats=repeats).groupBy("doc_id").agg((F.max("pass") + 1).alias("uses"))
-    found = docs.join(uses.toDF("used_id", "uses"), docs["doc_id"] == F.col("used_id"))
-    again = found.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), found["uses"])).alias("use"))
-    return again.select(*(again[i] for i in range(len(docs.columns))))
+    """``docs`` with each row as often as the mix uses it, at least once, in the order of the mix.
+
+    The rows come block by block and shuffled within a block, so the uses of a document
+    lie apart and the sources alternate. Written as files, each holds one stretch of this order.
+    """
+    uses = mix(docs, repeats=repeats).groupBy("doc_id", "pass").agg(F.min("block").alias("block"))
+    places = uses.select(F.col("doc_id").alias("used_id"), "block", F.xxhash64("doc_id", "pass").alias("place"))
+    found = docs.join(places, docs["doc_id"] == places["used_id"])
+    order = [places["block"], places["place"]]
+    return found.repartitionByRange(*order).sortWithinPartitions(*order).select(*(docs[c] for c in docs.columns))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
