@@ -4,9 +4,14 @@ A text is the normalised TF-IDF vector of its byte trigrams (letters only, in
 lower case, square roots of counts). Training clusters the vectors of each language, so that
 a language with several kinds of text has several centroids, and a text takes the
 language of the centroid with the largest cosine. Small clusters that lie nearer
-to another language are dropped: they come from wrongly labelled rows. A text
-whose cosine is far below what the training texts of its language reach is
-rejected as none of the known languages.
+to another language, or to a cluster of one, are dropped: they come from wrongly
+labelled rows.
+
+A text that lies too far from its centroid is rejected as none of the known
+languages. Texts with few different trigrams have smaller cosines than others in the
+same language, so a cosine is first divided by what such texts usually reach. The
+limit of this closeness lies halfway between the texts of the centroid's language and
+those of the other languages, which stand for languages that the model doesn't know.
 
 The model is fitted on a bounded sample: at most ``PER_LANGUAGE`` texts of each
 label, those with the smallest hash of their id. Every text is then scored whole,
@@ -37,8 +42,8 @@ WIDTH, SIZE = 3, 4096
 UNKNOWN = "und"
 # A cluster with less than this share of its language counts as noise if another language lies nearer.
 LEAST_SHARE = 0.25
-# A text is rejected below this part of the cosine that 99 % of its language's training texts reach.
-FAR = 0.3
+# The share of a language's own texts, and of each other language's, that its limit is set without.
+TAIL = 0.05
 
 
 def counts(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -55,7 +60,8 @@ class LanguageModel:
     names: list[str]  # of each centroid's language
     weights: np.ndarray  # inverse document frequencies
     centroids: np.ndarray
-    least: np.ndarray  # per centroid, the smallest cosine that isn't rejected
+    half: np.ndarray  # per centroid, the richness at which its language's texts reach a cosine of one half
+    least: np.ndarray  # per centroid, the smallest closeness that isn't rejected
 
     def score(self, texts: pa.Array) -> Iterator[tuple[str, float, bool]]:
         """Per text: its language, the cosine to the nearest centroid, and whether it is rejected."""
@@ -66,7 +72,17 @@ class LanguageModel:
             near = self.centroids @ _unit(row * self.weights)
             best = int(np.argmax(near))
             score = float(min(1.0, max(0.0, near[best])))
-            yield self.names[best], score, score < self.least[best]
+            yield self.names[best], score, bool(closeness(score, richness(row), self.half[best]) < self.least[best])
+
+
+def richness(rows: np.ndarray) -> np.ndarray:
+    """The number of different trigrams in each text, where rare ones beside very frequent ones count less."""
+    return (rows**2).sum(axis=-1) ** 2 / np.maximum((rows**4).sum(axis=-1), 1)
+
+
+def closeness(cosine: np.ndarray, rich: np.ndarray, half: float) -> np.ndarray:
+    """Cosines as parts of those that texts of this richness usually reach."""
+    return cosine * (1 + half / np.maximum(rich, 1))
 
 
 def cluster(vectors: np.ndarray, most: int, rounds: int = 12) -> np.ndarray:
@@ -92,20 +108,44 @@ def fit(texts: pa.Array, labels: list[str]) -> LanguageModel:
     vectors = _unit(rows * weights)
     names = sorted(set(label))
     whole = np.array([_unit(vectors[label == x].mean(axis=0)) for x in names]).reshape(-1, SIZE)
-    kept, centroids = [], []
+    found = []
     for i, name in enumerate(names):
         own = vectors[label == name]
         groups = cluster(own, CENTROIDS)
         for k in np.unique(groups):
             members = own[groups == k]
-            centre = _unit(members.mean(axis=0))
-            if len(members) < LEAST_SHARE * len(own) and int(np.argmax(whole @ centre)) != i:
-                continue
-            kept.append(name)
-            centroids.append(centre)
-    centre = np.array(centroids, dtype=np.float32).reshape(-1, SIZE)
-    usual = {x: np.quantile((vectors[label == x] @ centre.T).max(axis=1), 0.01) for x in names}
-    return LanguageModel(kept, weights, centre, np.array([FAR * usual[x] for x in kept]))
+            found.append((i, len(members) < LEAST_SHARE * len(own), _unit(members.mean(axis=0))))
+    centre = np.array([x[2] for x in found], dtype=np.float32).reshape(-1, SIZE)
+    language = np.array([x[0] for x in found], dtype=int)
+    between = centre @ centre.T
+    np.fill_diagonal(between, -1)
+    noise = [
+        small and (int(np.argmax(whole @ c)) != i or language[int(np.argmax(near))] != i)
+        for (i, small, c), near in zip(found, between, strict=True)
+    ]
+    centre, kept = centre[~np.array(noise, dtype=bool)], [names[x[0]] for x, bad in zip(found, noise, strict=True) if not bad]
+    half, least = limits(vectors @ centre.T, richness(rows), label, kept)
+    return LanguageModel(kept, weights, centre, half, least)
+
+
+def limits(cosines: np.ndarray, rich: np.ndarray, label: np.ndarray, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``half`` and ``least`` of each centroid, from the cosines of all training texts to all centroids.
+
+    The centroids of a language share the most tolerant values, since a centroid of
+    repeated texts says little about others.
+    """
+    language, found = np.array(names, dtype=object), {}
+    for k, name in enumerate(names):
+        # The texts of this language that are nearest to this centroid among its own.
+        own = label == name
+        own[own] = np.argmax(np.where(language == name, cosines[own], -1), axis=1) == k
+        if own.any():
+            half = np.median(rich[own] * (1 / np.clip(cosines[own, k], 1e-3, 1) - 1))
+            close = closeness(cosines[:, k], rich, half)
+            low = np.quantile(close[own], TAIL)
+            high = max((np.quantile(close[label == x], 1 - TAIL) for x in set(label) - {name}), default=0.0)
+            found.setdefault(name, []).append((half, min(low, (low + high) / 2)))
+    return np.array([max(x[0] for x in found[n]) for n in names]), np.array([min(x[1] for x in found[n]) for n in names])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
