@@ -13,8 +13,9 @@ is never taken for a member. Spark can split the rows of a hot bucket over many
 tasks, since nothing above the join needs them together.
 
 Defined cases: a null text counts as empty; all empty or blank texts are equal;
-rows that share both id and text count as copies and are all marked as kept,
-since ids are expected to be unique; an empty table gives an empty result.
+rows that share both id and text are all marked as kept by ``exact_groups``, which
+tells rows apart by id, while ``drop_exact_copies`` leaves one of them; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,13 +31,17 @@ PRIME = 2**31 - 1
 DIGESTS_PER_BUCKET = 3
 
 
+def text_sha256(text: Column) -> Column:
+    """The digest of a text without white space, in hexadecimal digits."""
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+", "").cast("binary"), 256)
+
+
 def text_keys(docs: DataFrame) -> DataFrame:
     """Per row: its id, the digest of the text without white space, and the text's length in code points."""
     text = F.coalesce(docs["text"], F.lit(""))
-    bare = F.regexp_replace(text, "[\\x20\\x09-\\x0D]+", "")
     return docs.select(
         docs["doc_id"].alias("doc_id"),
-        F.unhex(F.sha2(bare.cast("binary"), 256)).alias("digest"),
+        F.unhex(text_sha256(docs["text"])).alias("digest"),
         F.length(text).cast("long").alias("chars"),
     )
 
@@ -132,9 +137,24 @@ def new_texts(docs: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts."""
-    dropped = exact_groups(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one row of each group of equal texts, also where an id recurs.
+
+    Of rows that share both id and text, the one with the longest original text stays.
+    """
+    rows = exact_groups(docs).groupBy("doc_id", "text_sha256").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
+    marked = staged(rows.filter("NOT kept OR rows > 1").toDF("marked_id", "marked_text", "kept", "rows"), "copies")
+
+    def same(marks: DataFrame) -> Column:
+        return (docs["doc_id"] == marks["marked_id"]) & (text_sha256(docs["text"]) == marks["marked_text"])
+
+    single = docs.join(marked, same(marked), "left_anti")
+    repeated = marked.filter("kept")
+    if repeated.isEmpty():
+        return single
+    text = F.coalesce(docs["text"], F.lit(""))
+    longest = F.max_by(F.struct(*(docs[c] for c in docs.columns)), F.struct(F.length(text), text))
+    groups = docs.join(repeated, same(repeated), "left_semi").groupBy(docs["doc_id"], text_sha256(docs["text"]))
+    return single.union(groups.agg(longest.alias("longest")).select("longest.*"))
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
