@@ -32,14 +32,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(1)
-def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
-    """Per byte: a random 64-bit code (the same for A and a), and whether it is part of a word."""
+def _byte_codes() -> np.ndarray:
+    """Per byte a random 64-bit code, the same for A and a."""
     byte = np.arange(256, dtype=np.uint64)
     upper = (byte >= ord("A")) & (byte <= ord("Z"))
-    codes = mix(np.where(upper, byte + np.uint64(32), byte) + np.uint64(BASE))
-    in_word = np.ones(256, dtype=bool)
-    in_word[list(SPACES)] = False
-    return codes, in_word
+    return mix(np.where(upper, byte + np.uint64(32), byte) + np.uint64(BASE))
 
 
 @lru_cache(2)
@@ -63,9 +60,10 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         at = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and for each bound the number of words before it."""
-    codes, in_word = _byte_tables()
+def word_spans(data: np.ndarray, bounds: np.ndarray, spaces: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends: runs of bytes other than ``spaces`` that don't cross ``bounds``."""
+    in_word = np.ones(256, dtype=bool)
+    in_word[list(spaces)] = False
     word = np.zeros(len(data) + 1, dtype=bool)
     word[:-1] = in_word[data]
     before = np.zeros_like(word)
@@ -75,12 +73,22 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     after = np.zeros_like(word)
     after[:-1] = word[1:]
     after[bounds[1:] - 1] = False  # for an empty text this is the end of the text before it
-    ends = np.flatnonzero(word & ~after) + 1
+    return starts, np.flatnonzero(word & ~after) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of the bytes in each span."""
     bits = max(20, int(len(data)).bit_length())
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(codes[data] * _powers(BASE, bits)[: len(data)], out=total[1:])
+    np.cumsum(_byte_codes()[data] * _powers(BASE, bits)[: len(data)], out=total[1:])
     inverse = _powers(pow(BASE, -1, 1 << 64), bits)
-    return mix((total[ends] - total[starts]) * inverse[starts]), np.searchsorted(starts, bounds)
+    return mix((total[ends] - total[starts]) * inverse[starts])
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and for each bound the number of words before it."""
+    starts, ends = word_spans(data, bounds)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
