@@ -17,8 +17,10 @@ only pairs that could still reach 80 % are compared shingle by shingle.
 
 Large groups. A first pass links each document of a tile to one leader only, so a
 group of n near copies costs n comparisons of sets. A second pass compares what is
-still in different components. A tile of more than ``TILE`` documents is cut into
-blocks, and each pair of blocks is a task of its own.
+still in different components, in tiles that hold several of them. Its bitmaps grow
+with the sets, so that the bound also tells apart texts that are only a little less
+alike than 80 %. A large tile is cut into blocks, and each pair of blocks is a task of
+its own.
 
 Defined cases: a null text counts as empty; a text without words links with
 nothing; one with fewer than five words has its whole word sequence as its only
@@ -44,7 +46,9 @@ WIDTH = 5
 SMALL = 32
 SEGMENTS = 48
 BITMAP_BITS = 1024
+# Bitmaps in a block, counted in kilobytes in the second pass, and pairs that a task holds.
 TILE = 2048
+HELD_PAIRS = 1 << 18
 
 
 def could_link(shared: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -70,12 +74,17 @@ def segments(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def bitmap(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_BITS, dtype=bool)
-    bits[shingles & np.uint64(BITMAP_BITS - 1)] = True
+def bitmap(shingles: np.ndarray, size: int = BITMAP_BITS) -> bytes:
+    bits = np.zeros(size, dtype=bool)
+    bits[shingles & np.uint64(size - 1)] = True
     return np.packbits(bits).tobytes()
 
 
+def fine_bits(n_shingles: int) -> int:
+    """Bits of a set's bitmap in the second pass: between 16 and 32 for each shingle."""
+    return max(BITMAP_BITS, 32 << (n_shingles.bit_length() - 1))
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_shingles, a digest of its shingle set (null if empty), its segments and bitmap."""
 
@@ -97,25 +106,39 @@ def sketches(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, segments array<long>, bitmap binary")
 
 
-def tile_pairs(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: np.ndarray, leaders: bool) -> Iterator[tuple]:
-    """Pairs of different groups in one tile that could link; with ``leaders``, one pair for each row at most."""
+def equal_bitmaps(maps: pa.Array) -> np.ndarray:
+    """Bitmaps as rows of equal length; longer ones are folded, which keeps the bound valid."""
+    rows = [np.frombuffer(m.as_buffer(), dtype=np.uint64) for m in maps]
+    least = min(map(len, rows))
+    return np.stack([r if len(r) == least else np.bitwise_or.reduce(r.reshape(-1, least), axis=0) for r in rows])
+
+
+def tile_pairs(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: np.ndarray, leaders: bool) -> Iterator[np.ndarray]:
+    """Rows of pairs of different groups in one tile that could link; with ``leaders``, one pair for each row at most."""
     order = np.argsort(ids)
     ids, groups, sizes, bits = ids[order], groups[order], sizes[order], bits[order]
+    filled = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
     left = np.arange(len(ids))
     while len(left) > 1:
         one, left = left[0], left[1:]
         others = left[groups[left] != groups[one]]
+        others = others[could_link(np.minimum(sizes[one], sizes[others]), sizes[one] + sizes[others])]
         if not len(others):
             continue
-        alone = np.bitwise_count(bits[one] & ~bits[others]).sum(axis=1, dtype=np.int64)
-        other_alone = np.bitwise_count(bits[others] & ~bits[one]).sum(axis=1, dtype=np.int64)
-        most = np.minimum(sizes[one] - alone, sizes[others] - other_alone)
+        both = np.bitwise_count(bits[one] & bits[others]).sum(axis=1, dtype=np.int64)
+        # A bit that only one side has stands for a shingle that only this side has.
+        most = np.minimum(sizes[one] - filled[one], sizes[others] - filled[others]) + both
         others = others[could_link(most, sizes[one] + sizes[others])]
-        yield from ((ids[one], x) for x in ids[others])
+        yield np.stack([np.full(len(others), ids[one]), ids[others]], axis=1)
         if leaders:
             left = np.setdiff1d(left, others, assume_unique=True)
 
 
+def distinct_pairs(found: list[np.ndarray]) -> pa.RecordBatch:
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+
 def candidate_pairs(members: DataFrame, leaders: bool) -> DataFrame:
     """Distinct pairs (a, b) from ``members`` (segment, tile_size, id, group, n_shingles, bitmap)."""
     blocks = F.ceil(F.col("tile_size") / TILE)
@@ -127,12 +150,16 @@ def candidate_pairs(members: DataFrame, leaders: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: set[tuple] = set()
+            found, held = [np.empty((0, 2), dtype=np.int64)], 0
             for ids, groups, sizes, maps in zip(*batch.columns, strict=True):
-                bits = np.frombuffer(b"".join(maps.as_py()), dtype=np.uint64).reshape(-1, BITMAP_BITS // 64)
-                found.update(tile_pairs(*(x.values.to_numpy() for x in (ids, groups, sizes)), bits, leaders))
-            a, b = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+                columns = (x.values.to_numpy() for x in (ids, groups, sizes))
+                for pairs in tile_pairs(*columns, equal_bitmaps(maps.values), leaders):
+                    found.append(pairs)
+                    held += len(pairs)
+                    if held >= HELD_PAIRS:
+                        yield distinct_pairs(found)
+                        found, held = found[:1], 0
+            yield distinct_pairs(found)
 
     several = tiles.filter(F.array_min("group") < F.array_max("group")).select("id", "group", "n_shingles", "bitmap")
     return several.mapInArrow(run, "a long, b long").distinct()
@@ -166,6 +193,18 @@ def shingle_table(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles binary")
 
 
+def fine_bitmaps(sets: DataFrame) -> DataFrame:
+    """id and the second pass's bitmap of each set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in batch.column(1))
+            maps = pa.array([bitmap(s, fine_bits(len(s))) for s in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), maps], names=["id", "bitmap"])
+
+    return sets.select("id", "shingles").mapInArrow(run, "id long, bitmap binary")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
     sketch = staged(sketches(docs), "sketches")
@@ -180,8 +219,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = tiles.join(about.withColumn("group", F.col("id")), "id")
     roots = components(exact_links(candidate_pairs(members, leaders=True), sets))
 
-    grouped = about.join(roots.toDF("id", "root"), "id", "left").withColumn("group", F.coalesce("root", "id")).drop("root")
-    more = staged(exact_links(candidate_pairs(tiles.join(grouped, "id"), leaders=False), sets), "links")
+    grouped = classes.select("id", "n_shingles").join(roots.toDF("id", "root"), "id", "left")
+    grouped = tiles.drop("tile_size").join(grouped.withColumn("group", F.coalesce("root", "id")).drop("root"), "id")
+    # A kilobyte holds the bits of 256 shingles or more.
+    size = F.sum(F.ceil(F.col("n_shingles") / 256)).alias("tile_size")
+    several = grouped.groupBy("segment").agg(F.min("group").alias("a"), F.max("group").alias("b"), size).filter("a < b")
+    mixed = staged(grouped.join(several.drop("a", "b"), "segment"), "mixed-tiles")
+    members = mixed.join(fine_bitmaps(sets.join(mixed.select("id").distinct(), "id", "left_semi")), "id")
+    more = staged(exact_links(candidate_pairs(members, leaders=False), sets), "links")
     if not more.isEmpty():
         roots = components(roots.toDF("a", "b").union(more))
     roots = classes.join(roots.toDF("id", "root"), "id", "left").select("set_key", F.coalesce("root", "id").alias("root"))

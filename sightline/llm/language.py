@@ -28,9 +28,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from sightline.llm.ngrams import gram_numbers
 from sightline.llm.samples import held_out, labelled_ids
@@ -170,12 +172,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def drop_unknown(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with all their columns, without the rows that the model rejects."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known = [not rejected for _, _, rejected in model.score(batch.column("text"))]
-            yield batch.filter(pa.array(known, pa.bool_()))
+    # Only the texts go through Python, and only their verdicts come back.
+    @F.pandas_udf(BooleanType())
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([not rejected for _, _, rejected in model.score(pa.array(texts, pa.string()))], dtype=bool)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.filter(known(docs["text"]))
 
 
 def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
