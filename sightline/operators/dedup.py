@@ -73,12 +73,15 @@ def conflicting_detections(detections: DataFrame) -> DataFrame:
     )
 
 
-def preview_rows(deduped: DataFrame, n: int = 5) -> DataFrame:
+def preview_rows(detections: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` surviving detections with the smallest ids, null id last.
 
-    A top-k: each task keeps its ``n`` smallest rows and one task merges them.
+    The ids are chosen first, so only the rows of ``n`` ids are deduplicated.
     """
-    return deduped.select(LOC, DET, ITEM).orderBy(F.col(DET).asc_nulls_last()).limit(max(int(n), 0))
+    order = F.col(DET).asc_nulls_last()
+    chosen = detections.select(DET).distinct().orderBy(order).limit(max(int(n), 0)).select(F.col(DET).alias("_id"))
+    rows = detections.join(F.broadcast(chosen), detections[DET].eqNullSafe(chosen["_id"]), "left_semi")
+    return dedup_detections(rows.select(LOC, DET, ITEM)).orderBy(order)
 
 
 # Survivor orders of the time- and camera-based reports: the ranking's order,

@@ -121,7 +121,7 @@ DEDUP_DETECTIONS_SQL = _with("SELECT * FROM survivors")
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` surviving detections in id order, the null id last."""
-    return D.preview_rows(survivors(Tables(spark, folder)), n)
+    return D.preview_rows(Tables(spark, folder).detections, n)
 
 
 PREVIEW_ROWS_SQL = _with("SELECT * FROM survivors ORDER BY detection_oid ASC NULLS LAST LIMIT 5")

@@ -84,14 +84,34 @@ def read_locations(spark: SparkSession, path: str) -> DataFrame:
     return _check_and_type(spark.read.parquet(path), LOCATION_COLUMNS, f"locations at {path}")
 
 
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str, base_path: str | None = None) -> DataFrame:
+    """Scan with a declared schema after checking it against the files, as a column that isn't there would read as nulls."""
+    reader = spark.read.option("basePath", base_path) if base_path else spark.read
+    fields = {f.name: f.dataType for f in reader.parquet(path).schema}
+    for wanted in schema:
+        have = fields.get(wanted.name)
+        if have is None:
+            raise SchemaError(f"{what} at {path}: missing column {wanted.name}; found {sorted(fields)}")
+        if isinstance(wanted.dataType, T.LongType):
+            fits = isinstance(have, _INTEGER_TYPES)
+        elif isinstance(wanted.dataType, T.TimestampType):
+            fits = isinstance(have, (T.TimestampType, T.TimestampNTZType))
+        else:
+            fits = have == wanted.dataType
+        if not fits:
+            raise SchemaError(f"{what} at {path}: column {wanted.name} is {have.simpleString()}, not {wanted.dataType.simpleString()}")
+    reader = spark.read.option("basePath", base_path) if base_path else spark.read
+    return reader.schema(schema).parquet(path).select(*schema.names)
+
+
 def read_detection_batches(spark: SparkSession, path: str) -> DataFrame:
     """Scan the batch feed with its declared schema rather than an inferred one."""
-    return spark.read.schema(BATCH_SCHEMA).parquet(path)
+    return read_declared(spark, path, BATCH_SCHEMA, "detection batches")
 
 
 def read_shard_counts(spark: SparkSession, path: str) -> DataFrame:
     """Scan partial counts reported by edge shards with their declared schema."""
-    return spark.read.schema(SHARD_COUNT_SCHEMA).parquet(path)
+    return read_declared(spark, path, SHARD_COUNT_SCHEMA, "shard counts")
 
 
 def _qualified(path: str) -> str:

@@ -20,6 +20,7 @@ from sightline.plans.incremental import fold_load
 from sightline.session import build_session
 from sightline.sources.parquet import read_locations
 from sightline.streaming.folds import WINDOW_END, WINDOW_START, FirstDeliveries, WindowedCounts
+from sightline.streaming.silence import SILENT_BATCHES, SilentCameras
 from sightline.streaming.source import by_batch, read_ready_batches, run_until_drained
 from sightline.streaming.store import LoadStore
 
@@ -132,6 +133,13 @@ def stream_hourly_top_items(
     return fold.rankings(stream_ended)
 
 
+def stream_silent_cameras(spark: SparkSession, feed_path: str, work_dir: str, silent: int = SILENT_BATCHES) -> DataFrame:
+    """Cameras without a report for ``silent`` batches or more; each alert is stored with the batch that raised it."""
+    fold = SilentCameras(LoadStore(spark, f"{work_dir}/state"), silent)
+    _drain(spark, feed_path, work_dir, fold.apply)
+    return fold.runs()
+
+
 # Stream jobs by command-line name: (function, whether it takes a locations path).
 JOBS = {
     "first_deliveries": (stream_first_deliveries, False),
@@ -142,6 +150,7 @@ JOBS = {
     "sliding_counts": (stream_sliding_counts, False),
     "late_detections": (stream_late_detections, False),
     "hourly_top_items": (stream_hourly_top_items, True),
+    "silent_cameras": (stream_silent_cameras, False),
 }
 USAGE = "Usage: jobs <" + "|".join(JOBS) + "> <feed_path> <work_dir> [<locations_path>]"
 

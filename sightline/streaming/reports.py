@@ -65,6 +65,11 @@ def streaming_hourly_top_items(spark: SparkSession, folder: str) -> DataFrame:
     return S.stream_hourly_top_items(spark, feed, _locations(folder), work, stream_ended=True)
 
 
+def streaming_silent_cameras(spark: SparkSession, folder: str) -> DataFrame:
+    feed, work = _prepare(spark, folder, "streaming_silent_cameras")
+    return S.stream_silent_cameras(spark, feed, work)
+
+
 STREAMING_DEDUP_DETECTIONS_SQL = """
 SELECT batch_id, timezone('UTC', received_at) AS received_at, geographical_location_oid, video_camera_oid, detection_oid, item_name,
        timestamp_detected
@@ -176,3 +181,16 @@ FROM (SELECT *, row_number() OVER (PARTITION BY ws, geographical_location_oid
 WHERE rn <= 10
 """
 )
+
+STREAMING_SILENT_CAMERAS_SQL = """
+WITH places AS (
+  SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS place FROM (SELECT DISTINCT batch_id FROM detection_batches)
+), reports AS (
+  SELECT DISTINCT video_camera_oid, batch_id, place FROM detection_batches JOIN places USING (batch_id)
+), gaps AS (
+  SELECT video_camera_oid, batch_id AS last_batch_id, lead(batch_id) OVER w AS next_batch_id,
+         coalesce(lead(place) OVER w, (SELECT max(place) + 1 FROM places)) - place - 1 AS silent_batches
+  FROM reports WINDOW w AS (PARTITION BY video_camera_oid ORDER BY place)
+)
+SELECT * FROM gaps WHERE silent_batches >= 6
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.columns import BATCH, BATCH_SCHEMA, TS
+from sightline.sources.parquet import read_declared
 
 
 def publish_batch(spark: SparkSession, feed: str, batch: int) -> None:
@@ -37,8 +38,8 @@ def land_batches(batches: DataFrame, feed: str) -> None:
 
 def read_batch(spark: SparkSession, feed: str, batch: int) -> DataFrame:
     """All rows of one complete batch."""
-    rows = spark.read.schema(BATCH_SCHEMA).option("basePath", f"{feed}/batches")
-    return rows.parquet(f"{feed}/batches/{BATCH}={batch}").select(*BATCH_SCHEMA.names)
+    path = f"{feed}/batches/{BATCH}={batch}"
+    return read_declared(spark, path, BATCH_SCHEMA, "detection batch", f"{feed}/batches")
 
 
 def read_ready_batches(spark: SparkSession, feed: str) -> DataFrame:

@@ -32,7 +32,7 @@ class LoadStore:
         self._committed: list[int] | None = None
         self._values: dict[int, dict[str, int | None]] = {}
 
-    def _path(self, table: str, load: int | None = None) -> str:
+    def path(self, table: str, load: int | None = None) -> str:
         base = f"{self.root}/{table}"
         return base if load is None else f"{base}/{LOAD}={int(load)}"
 
@@ -40,7 +40,7 @@ class LoadStore:
         """Committed load numbers, ascending (one tiny row per load)."""
         if self._committed is None:
             try:
-                marks = self.spark.read.parquet(self._path("commits"))
+                marks = self.spark.read.parquet(self.path("commits"))
                 self._committed = sorted(int(r[0]) for r in marks.select(LOAD).distinct().collect())
             except AnalysisException:
                 self._committed = []
@@ -51,14 +51,14 @@ class LoadStore:
         return done[-1] if done else None
 
     def write(self, table: str, load: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._path(table, load))
+        df.write.mode("overwrite").parquet(self.path(table, load))
 
     def read(self, table: str, load: int) -> DataFrame:
-        return self.spark.read.parquet(self._path(table, load))
+        return self.spark.read.parquet(self.path(table, load))
 
     def write_partitioned(self, table: str, load: int, df: DataFrame, column: str) -> None:
         """Write the load's folder split by ``column``, so readers prune to one side."""
-        df.write.mode("overwrite").partitionBy(column).parquet(self._path(table, load))
+        df.write.mode("overwrite").partitionBy(column).parquet(self.path(table, load))
 
     ROWS_SCHEMA = (
         f"{BATCH} bigint, {DET} bigint, {LOC} bigint, {ITEM} string, {TS} bigint, "
@@ -69,7 +69,7 @@ class LoadStore:
 
     def read_rows(self, load: int, kind: str) -> DataFrame:
         """One side (``late`` or ``seen``) of a load's row table; empty when the load had none."""
-        df = self.spark.read.schema(self.ROWS_SCHEMA).parquet(self._path("rows", load))
+        df = self.spark.read.schema(self.ROWS_SCHEMA).parquet(self.path("rows", load))
         return df.where(F.col("kind") == F.lit(kind)).drop("kind")
 
     def seen_ids(self, upto: int) -> DataFrame:
@@ -83,7 +83,7 @@ class LoadStore:
         Read with a declared schema, so a load whose window table is empty
         still reads as an empty table.
         """
-        df = self.spark.read.schema(self.WINDOWS_SCHEMA).parquet(self._path("windows", load))
+        df = self.spark.read.schema(self.WINDOWS_SCHEMA).parquet(self.path("windows", load))
         return df.where(F.col("closed") == F.lit(bool(closed))).drop("closed")
 
     def history(self, table: str, upto: int) -> DataFrame:
@@ -92,7 +92,7 @@ class LoadStore:
         A filter on the partition column, so folders of later or uncommitted
         loads are pruned before any file is opened.
         """
-        df = self.spark.read.parquet(self._path(table))
+        df = self.spark.read.parquet(self.path(table))
         return df.where(F.col(LOAD) <= F.lit(int(upto))).drop(LOAD)
 
     def history_with_load(self, table: str, upto: int | None) -> DataFrame:
@@ -103,13 +103,13 @@ class LoadStore:
         schema = f"{self.SCHEMAS[table]}, {LOAD} int"
         if upto is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._path(table)).where(F.col(LOAD) <= F.lit(int(upto)))
+        return self.spark.read.schema(schema).parquet(self.path(table)).where(F.col(LOAD) <= F.lit(int(upto)))
 
     def commit(self, load: int, values: dict[str, int | None] | None = None) -> None:
         """Mark ``load`` committed, storing small per-load ``values`` (bigint) in the marker."""
         extra = [F.lit(v).cast("bigint").alias(k) for k, v in (values or {}).items()]
         marker = self.spark.range(1).select(F.lit(True).alias("committed"), *extra)
-        marker.write.mode("overwrite").parquet(self._path("commits", load))
+        marker.write.mode("overwrite").parquet(self.path("commits", load))
         self._committed = sorted({*self.committed(), int(load)})
         self._values[int(load)] = dict(values or {})
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from helpers import detections, locations
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.columns import RESULT_SCHEMA
@@ -11,11 +12,14 @@ from sightline.plans.ranking_job import main, run_ranking_job
 from sightline.sources.parquet import (
     SchemaError,
     check_output_path,
+    read_detection_batches,
     read_detections,
     read_locations,
     read_result,
+    read_shard_counts,
     write_result,
 )
+from sightline.streaming.source import land_batches, read_batch
 
 
 def test_narrow_integer_ids_are_widened(spark, scratch):
@@ -142,3 +146,22 @@ def test_ranking_job_writes_orphans_beside_the_ranking(spark, scratch):
     run_ranking_job(spark, det, loc, f"{scratch}/out", 5, orphans_path=f"{scratch}/orphans")
     got = sorted((r["detection_oid"], r["reason"]) for r in spark.read.parquet(f"{scratch}/orphans").collect())
     assert got == [(2, "null_location"), (3, "unknown_location")]
+
+
+@pytest.mark.parametrize("table, read", [("detection_batches", read_detection_batches), ("shard_counts", read_shard_counts)])
+def test_declared_tables_are_checked_before_reading(spark, sf001, scratch, table, read):
+    rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+    rows.drop("item_name").write.parquet(f"{scratch}/missing")
+    rows.withColumn("geographical_location_oid", F.lit("1")).write.parquet(f"{scratch}/mistyped")
+    rows.withColumn("geographical_location_oid", F.lit(1)).write.parquet(f"{scratch}/narrow")
+    for bad in ("missing", "mistyped"):
+        with pytest.raises(SchemaError):
+            read(spark, f"{scratch}/{bad}")
+    assert read(spark, f"{scratch}/narrow").agg(F.sum("geographical_location_oid")).first()[0] == rows.count()
+
+
+def test_the_stream_refuses_a_batch_without_a_column(spark, sf001, scratch):
+    rows = spark.read.parquet(f"{sf001}/detection_batches.parquet").where("batch_id = 1")
+    land_batches(rows.drop("detection_oid"), scratch)
+    with pytest.raises(SchemaError):
+        read_batch(spark, scratch, 1)
