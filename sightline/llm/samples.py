@@ -20,6 +20,7 @@ def labelled_ids(rows: DataFrame, label: str, most: int) -> DataFrame:
     labelled = rows.filter(F.col(label).isNotNull()).select(F.col("doc_id").alias("picked_id"), F.col(label).alias("picked_label"))
     place = F.xxhash64("picked_id")
     sizes = labelled.groupBy("picked_label").agg(F.count("*").alias("size"))
-    low = labelled.join(sizes, "picked_label").filter((place / F.lit(2.0**64) + 0.5) * F.col("size") <= 2 * most + 100)
+    # One row per label, fewer than the sample itself; without the hint Spark may deal all rows by label first.
+    low = labelled.join(F.broadcast(sizes), "picked_label").filter((place / F.lit(2.0**64) + 0.5) * F.col("size") <= 2 * most + 100)
     ranked = low.withColumn("rank", F.row_number().over(Window.partitionBy("picked_label").orderBy(place, "picked_id")))
     return ranked.filter(F.col("rank") <= most).select("picked_id", "picked_label")
