@@ -23,6 +23,7 @@ from sightline.streaming.folds import WINDOW_END, WINDOW_START, FirstDeliveries,
 from sightline.streaming.silence import SILENT_BATCHES, SilentCameras
 from sightline.streaming.source import by_batch, read_ready_batches, run_until_drained
 from sightline.streaming.store import LoadStore
+from sightline.streaming.surges import ItemSurges
 
 HOUR_MS = 3_600_000
 QUARTER_HOUR_MS = 900_000
@@ -140,6 +141,13 @@ def stream_silent_cameras(spark: SparkSession, feed_path: str, work_dir: str, si
     return fold.runs()
 
 
+def stream_item_surges(spark: SparkSession, feed_path: str, locations_path: str, work_dir: str) -> DataFrame:
+    """Items seen much more often at a known location than in the batches before, each stored with its batch."""
+    fold = ItemSurges(LoadStore(spark, f"{work_dir}/state"), read_locations(spark, locations_path))
+    _drain(spark, feed_path, work_dir, fold.apply)
+    return fold.surges()
+
+
 # Stream jobs by command-line name: (function, whether it takes a locations path).
 JOBS = {
     "first_deliveries": (stream_first_deliveries, False),
@@ -151,6 +159,7 @@ JOBS = {
     "late_detections": (stream_late_detections, False),
     "hourly_top_items": (stream_hourly_top_items, True),
     "silent_cameras": (stream_silent_cameras, False),
+    "item_surges": (stream_item_surges, True),
 }
 USAGE = "Usage: jobs <" + "|".join(JOBS) + "> <feed_path> <work_dir> [<locations_path>]"
 

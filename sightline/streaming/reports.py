@@ -70,6 +70,11 @@ def streaming_silent_cameras(spark: SparkSession, folder: str) -> DataFrame:
     return S.stream_silent_cameras(spark, feed, work)
 
 
+def streaming_item_surges(spark: SparkSession, folder: str) -> DataFrame:
+    feed, work = _prepare(spark, folder, "streaming_item_surges")
+    return S.stream_item_surges(spark, feed, _locations(folder), work)
+
+
 STREAMING_DEDUP_DETECTIONS_SQL = """
 SELECT batch_id, timezone('UTC', received_at) AS received_at, geographical_location_oid, video_camera_oid, detection_oid, item_name,
        timestamp_detected
@@ -194,3 +199,24 @@ WITH places AS (
 )
 SELECT * FROM gaps WHERE silent_batches >= 6
 """
+
+STREAMING_ITEM_SURGES_SQL = """
+WITH places AS (
+  SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS place FROM (SELECT DISTINCT batch_id FROM detection_batches)
+), firsts AS (
+  SELECT * FROM detection_batches
+  QUALIFY row_number() OVER (PARTITION BY detection_oid ORDER BY batch_id,
+    geographical_location_oid ASC NULLS LAST, item_name ASC NULLS LAST) = 1
+), counts AS (
+  SELECT batch_id, place, geographical_location_oid, item_name, count(*)::BIGINT AS item_count
+  FROM firsts JOIN places USING (batch_id)
+  WHERE geographical_location_oid IN (SELECT geographical_location_oid FROM locations)
+  GROUP BY ALL
+), means AS (
+  SELECT *, coalesce(sum(item_count) OVER (PARTITION BY geographical_location_oid, item_name
+    ORDER BY place RANGE BETWEEN 6 PRECEDING AND 1 PRECEDING), 0) / 6.0::DOUBLE AS expected_count
+  FROM counts
+)
+SELECT batch_id, geographical_location_oid, item_name, item_count, expected_count
+FROM means WHERE place > 6 AND item_count >= 5 AND item_count >= 2 * expected_count
+"""
