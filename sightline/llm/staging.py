@@ -1,21 +1,12 @@
-"""Tables that an operator writes on its way and reads back."""
+"""Tables that an operator reads, or writes on its way and reads back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.session import new_work_dir
+from sightline.session import staged
 
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor costs a reread, not a recomputation,
-    and every later step sees the same rows.
-    """
-    path = new_work_dir(df.sparkSession, f"llm-{name}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["staged", "table"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
