@@ -9,6 +9,8 @@ rank becomes a decimal string only for output, after the cut.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,3 +137,39 @@ def top_x_enriched(counts: DataFrame, locations_named: DataFrame, x: int = 10) -
     return ranked.join(locations_named, LOC, "inner").select(
         LOC, NAME, F.col(RANK_NO).cast("string").alias(RANK), ITEM, CNT
     )
+
+
+def listed_items(error: float) -> int:
+    """How many items a summary must be able to list for counts within ``error`` of all its rows.
+
+    A summary with m slots, three quarters of them in use, overstates a count by at most 3.5 / m of its rows. It
+    leaves out items below twice that, so it gets the slots for half the error.
+    """
+    if error <= 0:
+        raise ValueError("the error must be above zero")
+    return math.ceil(0.75 * 3.5 / (error / 2))
+
+
+def item_summaries(deduped: DataFrame, error: float = 0.001, group: tuple[str, ...] = (LOC,)) -> DataFrame:
+    """Per group a ``summary`` of its most frequent items, whose size depends on ``error`` only.
+
+    However many different items a group has, a task holds one summary of it, and those are what
+    is shuffled. Summaries can be stored, for example one for each day, and merged later.
+    """
+    return deduped.groupBy(*group).agg(F.expr(f"approx_top_k_accumulate({ITEM}, {listed_items(error)})").alias("summary"))
+
+
+def merge_summaries(summaries: DataFrame, group: tuple[str, ...] = (LOC,)) -> DataFrame:
+    """One summary per group from several of equal ``error``, as if it had been made from all their rows."""
+    return summaries.groupBy(*group).agg(F.expr("approx_top_k_combine(summary)").alias("summary"))
+
+
+def approx_top_items(summaries: DataFrame, x: int = 10, error: float = 0.001, group: tuple[str, ...] = (LOC,)) -> DataFrame:
+    """The ``x`` items with the highest counts in each summary made for ``error``, ranked as by ``rank_items``.
+
+    With n rows in the group, a count is at most ``error * n`` too high and never too low. An item can
+    only be missing, or be there wrongly, if its count is within ``error * n`` of the x-th largest.
+    """
+    # All listed items are read, so that ties are broken by name.
+    listed = F.expr(f"approx_top_k_estimate(summary, {listed_items(error)})")
+    return rank_items(summaries.select(*group, F.inline(listed).alias(ITEM, CNT)), group, limit=x)

@@ -425,16 +425,14 @@ TOP_X_ITEMS_IN_PERIOD_SQL = TOP_X_ITEMS_SQL.replace(
 
 
 def approx_top_items(spark: SparkSession, folder: str, x: int = 10, error: float = 0.001) -> DataFrame:
-    """Top ``x`` per known location with counts within ``error * n`` of the truth.
-
-    The counts here come from the exact, map-side-combined hash aggregation,
-    which meets the bound with zero error; the expensive step at scale is the
-    deduplication shuffle, which any count that honours one-count-per-id needs.
-    """
-    ranked = R.rank_items(known_counts(Tables(spark, folder)), limit=x)
+    """Top ``x`` per known location from summaries of bounded size, with counts within ``error * n`` of the truth."""
+    t = Tables(spark, folder)
+    summaries = R.item_summaries(D.dedup_detections(t.detections), error)
+    ranked = R.approx_top_items(L.keep_known(summaries, t.locations), x, error)
     return ranked.select(LOC, F.col(R.RANK_NO).cast("string").alias(RANK), ITEM, CNT)
 
 
+# A summary with room for all items of a location has exact counts, so this holds for fewer than about 5,000 items.
 APPROX_TOP_ITEMS_SQL = _with(
     "SELECT geographical_location_oid, CAST(rank_no AS VARCHAR) AS item_rank, item_name, item_count "
     "FROM ranked WHERE rank_no <= 10"
