@@ -6,16 +6,20 @@ the earliest load that holds it; there its surviving copy is the smallest
 (location, item), nulls last. All null ids together are one detection. Later
 copies of a counted id change nothing, even with another item or location.
 
-Per load, in Spark jobs over the stored state (``LoadStore``):
-
-1. keep one copy per id within the load, then drop ids already counted
-   (an anti-join with the stored id set, null-safe so the null id counts once);
-2. store those survivors as the load's part of the counted-id set;
-3. upsert their (location, item) counts into the stored count table: the
-   previous table and the new counts are summed per key, which updates
-   existing keys and inserts new ones;
-4. write the refreshed top X of the known locations;
-5. commit the load.
+All loads that wait are folded together, in Spark jobs over the stored state (``LoadStore``):
+
+1. keep one copy per id over these loads, in the earliest of them, then drop ids already
+   counted (an anti-join with the stored id set, null-safe so the null id counts once);
+2. count the survivors per (location, item) and load, and lay these counts and the stored
+   count table out by location, once for all loads.
+
+Then, for each load in order, without another shuffle of the counts:
+
+3. store its survivors as the load's part of the counted-id set;
+4. write the count table with the load's counts merged in, which updates existing keys and
+   inserts new ones;
+5. write the refreshed top X of the known locations;
+6. commit the load.
 """
 
 from __future__ import annotations
@@ -28,14 +32,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.columns import BATCH, CNT, DET, ITEM, LOC, RANK
-from sightline.operators import counts as C
 from sightline.operators import dedup as D
 from sightline.operators import locations as L
 from sightline.operators import ranking as R
 from sightline.plans.tables import Tables
-from sightline.session import build_session, new_work_dir
+from sightline.session import build_session, new_work_dir, staged
 from sightline.sources.parquet import read_detection_batches, read_detections, read_locations
-from sightline.streaming.store import LoadStore
+from sightline.streaming.store import LOAD, LoadStore, first_held
 
 
 def drop_counted(survivors: DataFrame, counted_ids: DataFrame) -> DataFrame:
@@ -50,16 +53,57 @@ def drop_counted(survivors: DataFrame, counted_ids: DataFrame) -> DataFrame:
     return survivors.join(seen, survivors[DET].eqNullSafe(seen["_seen"]), "left_anti")
 
 
-def upsert_counts(previous: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """The count table after adding ``delta``: existing keys updated, new keys inserted."""
-    if previous is None:
-        return delta.select(LOC, ITEM, CNT)
-    return (
-        previous.select(LOC, ITEM, CNT)
-        .unionByName(delta.select(LOC, ITEM, CNT))
-        .groupBy(LOC, ITEM)
-        .agg(F.sum(CNT).cast("bigint").alias(CNT))
-    )
+def counts_by_load(new: DataFrame, previous: DataFrame | None, last: int | None, locations: DataFrame | None) -> DataFrame:
+    """What each load adds per (location, item), after the counts ``previous`` as of ``last``, laid out by location.
+
+    ``known`` says whether the location is in ``locations``.
+    """
+    added = new.groupBy(LOC, ITEM, LOAD).agg(F.count(F.lit(1)).alias(CNT))
+    if previous is not None:
+        added = added.union(previous.select(LOC, ITEM, F.lit(last).cast("int"), CNT))
+    if locations is None:
+        return added.withColumn("known", F.lit(False)).repartition(LOC)
+    ids = L.location_ids(locations).withColumn("known", F.lit(True))
+    return added.join(ids, LOC, "left").withColumn("known", F.col("known").isNotNull()).repartition(LOC)
+
+
+def counts_after(added: DataFrame, load: int) -> DataFrame:
+    """The count table after ``load``: existing keys updated, new keys inserted."""
+    return added.where(F.col(LOAD) <= load).groupBy(LOC, ITEM, "known").agg(F.sum(CNT).cast("bigint").alias(CNT))
+
+
+def fold_loads(
+    store: LoadStore, loads: Iterable[tuple], locations: DataFrame | None = None, x: int = 10, write_orphans: bool = False
+) -> bool:
+    """Apply (load, rows) in order, skipping committed ones; False when all were (nothing changes).
+
+    With ``write_orphans`` (and ``locations``), each load's newly counted detections
+    whose location is null or unknown are written beside its ranking.
+    """
+    waiting = store.waiting(loads)
+    if not waiting:
+        return False
+    last = store.last_committed()
+    new = first_held(waiting, (LOC, DET, ITEM), D.SURVIVOR_ORDER)
+    if last is not None:
+        new = drop_counted(new, store.history("counted", last))
+    new = staged(new, "new_detections", (LOAD,))
+    added = counts_by_load(new, None if last is None else store.read("counts", last), last, locations).persist()
+    try:
+        added.count()  # once it is stored, its layout by location is known to the plans below
+        for load in waiting:
+            rows = new.where(F.col(LOAD) == load).drop(LOAD)
+            store.write("counted", load, rows)
+            counts = counts_after(added, load)
+            store.write("counts", load, counts.drop("known"))
+            if locations is not None:
+                store.write("ranking", load, R.top_x_items(counts.where("known"), x))
+                if write_orphans:
+                    store.write("orphans", load, L.orphan_detections(rows, locations))
+            store.commit(load)
+    finally:
+        added.unpersist()
+    return True
 
 
 def fold_load(
@@ -68,33 +112,10 @@ def fold_load(
     rows: DataFrame,
     locations: DataFrame | None = None,
     x: int = 10,
-    row_count: int | None = None,
     write_orphans: bool = False,
 ) -> bool:
-    """Apply one load; returns False when it was already committed (nothing changes).
-
-    ``row_count``, when known, is the load's number of rows; it lets small
-    loads probe the stored id set by broadcast (see ``drop_counted``). With
-    ``write_orphans`` (and ``locations``), the load's newly counted detections
-    whose location is null or unknown are written beside the ranking.
-    """
-    if not store.check_order(load):
-        return False
-    last = store.last_committed()
-    survivors = D.dedup_detections(rows.select(LOC, DET, ITEM))
-    if last is not None:
-        survivors = drop_counted(survivors, store.history("counted", last))
-    store.write("counted", load, survivors)
-    delta = C.item_counts(store.read("counted", load).drop("load"))
-    previous = store.read("counts", last) if last is not None else None
-    store.write("counts", load, upsert_counts(previous, delta))
-    if locations is not None:
-        counts = store.read("counts", load)
-        store.write("ranking", load, R.top_x_items(L.keep_known(counts, locations), x))
-        if write_orphans:
-            store.write("orphans", load, L.orphan_detections(store.read("counted", load), locations))
-    store.commit(load)
-    return True
+    """Apply one load; returns False when it was already committed (nothing changes)."""
+    return fold_loads(store, [(load, rows)], locations, x, write_orphans)
 
 
 def batch_loads(batches: DataFrame) -> Iterator[tuple[int, DataFrame, int]]:
@@ -118,8 +139,7 @@ def run_incremental(
 
     Returns the last committed load.
     """
-    for load, rows, *size in loads:
-        fold_load(store, load, rows, locations, x, size[0] if size else None)
+    fold_loads(store, loads, locations, x)
     return store.last_committed()
 
 

@@ -59,12 +59,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation,
-    and every later step sees the same rows.
+    and every later step sees the same rows. The columns ``by`` become folders, so that
+    a filter on them reads only its part.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

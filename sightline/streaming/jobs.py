@@ -44,7 +44,7 @@ def stream_first_deliveries(spark: SparkSession, feed_path: str, work_dir: str)
 def stream_item_counts(spark: SparkSession, feed_path: str, work_dir: str) -> DataFrame:
     """Running first-delivery counts per (location, item); the full table is written per batch."""
     store = LoadStore(spark, f"{work_dir}/state")
-    _drain(spark, feed_path, work_dir, lambda b, rows, n, _latest: fold_load(store, b, rows, row_count=n))
+    _drain(spark, feed_path, work_dir, lambda b, rows, _n, _latest: fold_load(store, b, rows))
     return store.read("counts", store.last_committed()).select(LOC, ITEM, CNT)
 
 
@@ -57,7 +57,7 @@ def stream_ranking(
     """
     store = LoadStore(spark, f"{work_dir}/state")
     locations = read_locations(spark, locations_path)
-    _drain(spark, feed_path, work_dir, lambda b, rows, n, _latest: fold_load(store, b, rows, locations, x, n))
+    _drain(spark, feed_path, work_dir, lambda b, rows, _n, _latest: fold_load(store, b, rows, locations, x))
     return store.read("ranking", store.last_committed()).select(LOC, RANK, ITEM)
 
 
@@ -72,7 +72,7 @@ def stream_orphans(
         spark,
         feed_path,
         work_dir,
-        lambda b, rows, n, _latest: fold_load(store, b, rows, locations, x, n, write_orphans=True),
+        lambda b, rows, _n, _latest: fold_load(store, b, rows, locations, x, write_orphans=True),
     )
     return store.history("orphans", store.last_committed())
 

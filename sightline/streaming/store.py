@@ -14,11 +14,14 @@ the last committed load with the same final result.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.columns import BATCH, CNT, DET, ITEM, LOC, TS
+from sightline.functions.ordering import keep_first
 
 LOAD = "load"
 
@@ -133,3 +136,27 @@ class LoadStore:
         if done and load < done[-1]:
             raise ValueError(f"load {load} arrives after load {done[-1]} was committed")
         return True
+
+    def waiting(self, loads: Iterable[tuple]) -> dict[int, DataFrame]:
+        """The rows of each of ``loads`` that is still to apply; they must come in ascending order."""
+        found: dict[int, DataFrame] = {}
+        for load, rows, *_ in loads:
+            if not self.check_order(load) or load in found:
+                continue
+            if found and load < max(found):
+                raise ValueError(f"load {load} arrives after load {max(found)}")
+            found[load] = rows
+        return found
+
+
+def first_held(loads: dict[int, DataFrame], columns: Iterable[str], order: Iterable[str]) -> DataFrame:
+    """One row per detection id of all ``loads``, with the earliest ``load`` that holds it.
+
+    Within that load, it is the row with the smallest ``order`` tuple, nulls last. However many
+    loads there are, each id is shuffled once.
+    """
+    rows = None
+    for load, part in loads.items():
+        part = part.select(*columns, F.lit(load).cast("int").alias(LOAD))
+        rows = part if rows is None else rows.union(part)
+    return keep_first(rows, [DET], (LOAD, *order))

@@ -10,6 +10,7 @@ from helpers import detections, locations
 from pyspark.sql import functions as F
 
 from sightline.columns import BATCH, BATCH_SCHEMA
+from sightline.plans import incremental
 from sightline.plans.incremental import batch_loads, fold_load, run_incremental
 from sightline.streaming import jobs as S
 from sightline.streaming.source import land_batches
@@ -88,6 +89,19 @@ def test_incremental_ranking_after_restart_matches_one_run(spark, scratch):
     assert rows(one.read("ranking", 3)) == [(1, "1", "car"), (1, "2", "bike"), (2, "1", "bus")]
 
 
+def test_waiting_loads_are_compared_with_each_other_once(spark, scratch, monkeypatch):
+    loads = [(n, detections(spark, [(1, n, "a"), (1, n + 1, "b")])) for n in range(4)]
+    with monkeypatch.context() as m:
+        # Nothing was stored before, so no load has to search the stored ids.
+        m.setattr(incremental, "drop_counted", lambda *_: pytest.fail("searched the stored ids"))
+        store = LoadStore(spark, f"{scratch}/state")
+        run_incremental(store, loads, locations(spark, [(1, "p")]))
+    # Ids 0 to 4, each in its first load: 0 as a; 1 to 4 as b.
+    assert [rows(store.read("counts", n)) for n in (0, 3)] == [[(1, "a", 1), (1, "b", 1)], [(1, "a", 1), (1, "b", 4)]]
+    with pytest.raises(ValueError):
+        run_incremental(store, [(6, loads[0][1]), (5, loads[1][1])])
+
+
 def test_stream_counts_and_restart(spark, scratch):
     feed = write_feed(spark, f"{scratch}/feed", [1, 2])
     work = f"{scratch}/work"
