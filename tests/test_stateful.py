@@ -8,8 +8,10 @@ from datetime import datetime, timezone
 import pytest
 from helpers import detections, locations
 from pyspark.sql import functions as F
+from test_plans import plan_text
 
 from sightline.columns import BATCH, BATCH_SCHEMA
+from sightline.operators.ranking import top_x_items
 from sightline.plans import incremental
 from sightline.plans.incremental import batch_loads, fold_load, run_incremental
 from sightline.streaming import jobs as S
@@ -102,6 +104,17 @@ def test_waiting_loads_are_compared_with_each_other_once(spark, scratch, monkeyp
         run_incremental(store, [(6, loads[0][1]), (5, loads[1][1])])
 
 
+def test_counts_and_rankings_need_no_shuffle_for_each_load(spark):
+    new = detections(spark, [(1, 1, "a"), (2, 2, "b")]).withColumn("load", F.lit(3))
+    added = incremental.counts_by_load(new, None, None, locations(spark, [(1, "p")])).persist()
+    added.count()
+    counts = incremental.counts_after(added, 3)
+    # The stored counts show their own shuffles in each plan; a load adds none.
+    assert plan_text(top_x_items(counts.where("known"))).count("Exchange") == plan_text(added).count("Exchange")
+    assert counts.count() == 2
+    added.unpersist()
+
+
 def test_stream_counts_and_restart(spark, scratch):
     feed = write_feed(spark, f"{scratch}/feed", [1, 2])
     work = f"{scratch}/work"
