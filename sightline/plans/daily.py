@@ -23,17 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.columns import CAM, DET, DETECTION_SCHEMA, ITEM, LOC, TS
-from sightline.functions.ordering import keep_first
 from sightline.functions.timebins import utc_day
 from sightline.operators import counts as C
 from sightline.operators import locations as L
 from sightline.operators import ranking as R
 from sightline.plans.incremental import batch_loads
 from sightline.plans.tables import Tables
-from sightline.session import build_session, new_work_dir
+from sightline.session import build_session, new_work_dir, staged
 from sightline.sources.parquet import read_detection_batches, read_detections
 from sightline.streaming.ids import IdHistory
-from sightline.streaming.store import LOAD, LoadStore
+from sightline.streaming.store import LOAD, LoadStore, first_held
 
 DAY = "day"
 STORED_ORDER = (LOC, ITEM, TS, CAM)
@@ -50,14 +49,24 @@ class DailyDetections:
 
     def add(self, load: int, rows: DataFrame) -> bool:
         """Store the new detections of one load; False if the load was committed before."""
-        if not self.store.check_order(load):
+        return self.add_all([(load, rows)])
+
+    def add_all(self, loads: Iterable[tuple]) -> bool:
+        """Store (load, rows) in order, skipping committed loads; False if all were.
+
+        The ids of all these loads are compared together, and once with those stored before.
+        """
+        waiting = self.store.waiting(loads)
+        if not waiting:
             return False
-        first = keep_first(rows.select(*DETECTION_SCHEMA.names), [DET], STORED_ORDER)
-        # Rebalancing gathers a day's rows in few files and splits a day that is too large for one task.
-        new = self.ids.unseen(first).withColumn(DAY, utc_day(F.col(TS))).hint("rebalance", DAY)
-        self.store.write_partitioned(self.TABLE, load, new, DAY)
-        self.ids.add(load, self._files().where(F.col(LOAD) == load))
-        self.store.commit(load)
+        first = first_held(waiting, DETECTION_SCHEMA.names, STORED_ORDER)
+        new = staged(self.ids.unseen(first), "new_detections", (LOAD,))
+        for load in waiting:
+            # Rebalancing gathers a day's rows in few files and splits a day that is too large for one task.
+            rows = new.where(F.col(LOAD) == load).drop(LOAD)
+            self.store.write_partitioned(self.TABLE, load, rows.withColumn(DAY, utc_day(F.col(TS))).hint("rebalance", DAY), DAY)
+            self.ids.add(load, rows)
+            self.store.commit(load)
         return True
 
     def _files(self) -> DataFrame:
@@ -96,9 +105,7 @@ class DailyDetections:
 def store_by_day(spark: SparkSession, detections: DataFrame, batches: DataFrame, root: str) -> DailyDetections:
     """Add the detections and every batch to the table under ``root``; loads that are already in it are skipped."""
     daily = DailyDetections(spark, root)
-    loads: Iterable[tuple] = [(0, detections), *batch_loads(batches)]
-    for load, rows, *_ in loads:
-        daily.add(load, rows)
+    daily.add_all([(0, detections), *batch_loads(batches)])
     return daily
 
 

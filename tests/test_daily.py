@@ -108,3 +108,10 @@ def test_a_small_load_opens_only_its_own_buckets(spark, scratch):
 def test_daily_table_matches_sql(spark, folder, request):
     folder = request.getfixturevalue(folder)
     assert_same(daily.daily_detections_job(spark, folder), duck(folder), daily.DAILY_DETECTIONS_JOB_SQL)
+
+
+def test_waiting_loads_search_the_stored_ids_once(spark, scratch, monkeypatch):
+    searched, search = [], IdHistory.unseen
+    monkeypatch.setattr(IdHistory, "unseen", lambda self, rows: searched.append(1) or search(self, rows))
+    table = daily.store_by_day(spark, full_detections(spark, BASE), batch_rows(spark, [1, 2, 4]), scratch)
+    assert len(searched) == 1 and rows_of(table.days().collect()) == rows_of(WANT)
