@@ -1,20 +1,20 @@
 """The history of each known location's top X: who held which rank, from which load to which.
 
-A row is an unbroken run of loads in which one item holds a rank. Each load's new ranking is
-compared with the runs that are still open: those whose item lost the rank end with the load
-before, and a new run begins. The ranking as it stood after any load is read back from the
-runs. Load 0 is the initial detections table; the others are delivery batches.
+A row is an unbroken run of loads in which one item holds a rank. Each load adds only the
+ranks that it gives to another item: a run ends with the load before the next entry for
+its rank. The ranking as it stood after any load is read back from the runs. Load 0 is the
+initial detections table; the others are delivery batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.columns import ITEM, LOC, RANK
-from sightline.plans.incremental import batch_loads, fold_load
+from sightline.plans.incremental import batch_loads, fold_load, fold_loads
 from sightline.plans.tables import Tables
 from sightline.session import new_work_dir
 from sightline.streaming.store import LOAD, LoadStore
@@ -23,13 +23,15 @@ from sightline.streaming.store import LOAD, LoadStore
 class RankingHistory:
     """Runs under ``<root>/runs``, beside the counts and rankings they come from."""
 
-    SCHEMA = f"{LOC} bigint, {RANK} string, {ITEM} string, first_load int, last_load int, {LOAD} int, open boolean"
+    SCHEMA = f"{LOC} bigint, {RANK} string, {ITEM} string, ranked boolean, {LOAD} int, before int"
+    RUNS = f"{LOC} bigint, {RANK} string, {ITEM} string, first_load int, last_load int, open boolean"
 
     def __init__(self, spark: SparkSession, root: str, locations: DataFrame, x: int = 10):
         self.rankings = LoadStore(spark, f"{root}/rankings")
         self.store = LoadStore(spark, f"{root}/history")
         self.locations = locations
         self.x = x
+        self._ranked_before = set(self.rankings.committed())
 
     def add(self, load: int, rows: DataFrame) -> bool:
         """Rank and compare one load; False if it is in the history. A stop between both steps repeats only the second."""
@@ -37,33 +39,29 @@ class RankingHistory:
         if not self.store.check_order(load):
             return False
         last = self.store.last_committed()
-        now = self.rankings.read("ranking", load).select(LOC, RANK, F.col(ITEM).alias("new"), F.lit(True).alias("ranked"))
-        both = self._open().join(now, [LOC, RANK], "full_outer")
-        held, ranked = F.col("first_load").isNotNull(), F.col("ranked").isNotNull()
-        stays = held & ranked & F.col(ITEM).eqNullSafe(F.col("new"))
-
-        def run(when: Column, item: str, first: Column, until: int | None) -> Column:
-            columns = F.col(item).alias(ITEM), first.cast("int").alias("first_load"), F.lit(until).cast("int").alias("last_load")
-            return F.when(when, F.struct(*columns, F.lit(until is None).alias("open")))
-
-        runs = [run(stays, ITEM, F.col("first_load"), None), run(ranked & ~stays, "new", F.lit(load), None)]
-        if last is not None:
-            runs.append(run(held & ~stays, ITEM, F.col("first_load"), last))
-        found = both.select(LOC, RANK, F.explode(F.array_compact(F.array(*runs))).alias("run")).select(LOC, RANK, "run.*")
-        self.store.write_partitioned("runs", load, found, "open")
+        now = self.rankings.read("ranking", load)
+        then = now.limit(0) if last is None else self.rankings.read("ranking", last)
+        if last is not None and not {last, load} & self._ranked_before:
+            # Both were ranked with the same locations, so only places with new detections can have changed.
+            places = self.rankings.read("counted", load).select(LOC).distinct()
+            now, then = now.join(places, LOC, "left_semi"), then.join(places, LOC, "left_semi")
+        now = now.select(LOC, RANK, ITEM, F.lit(True).alias("ranked"))
+        both = then.select(LOC, RANK, F.col(ITEM).alias("old"), F.lit(True).alias("held")).join(now, [LOC, RANK], "full_outer")
+        same = F.col("ranked").eqNullSafe(F.col("held")) & F.col(ITEM).eqNullSafe(F.col("old"))
+        taken = both.where(~same).select(LOC, RANK, ITEM, F.col("ranked").isNotNull().alias("ranked"), F.lit(last).cast("int").alias("before"))
+        self.store.write_partitioned("ranks", load, taken, "before")
         self.store.commit(load)
         return True
 
     def runs(self) -> DataFrame:
-        """All runs: closed ones of every load, and the open ones as of the last load."""
+        """All runs as of the last load; ``last_load`` is null while a run is open."""
         last = self.store.last_committed()
         if last is None:
-            return self.store.spark.createDataFrame([], self.SCHEMA).drop(LOAD)
-        found = self.store.spark.read.schema(self.SCHEMA).parquet(self.store.path("runs"))
-        return found.where((F.col(LOAD) <= last) & (~F.col("open") | (F.col(LOAD) == last))).drop(LOAD)
-
-    def _open(self) -> DataFrame:
-        return self.runs().where("open").drop("open", "last_load")
+            return self.store.spark.createDataFrame([], self.RUNS)
+        taken = self.store.spark.read.schema(self.SCHEMA).parquet(self.store.path("ranks")).where(F.col(LOAD) <= last)
+        following = Window.partitionBy(LOC, RANK).orderBy(LOAD)
+        ends = F.lead("before").over(following).alias("last_load"), F.lead(LOAD).over(following).isNull().alias("open")
+        return taken.select(LOC, RANK, ITEM, F.col(LOAD).alias("first_load"), *ends, "ranked").where("ranked").drop("ranked")
 
     def as_of(self, load: int) -> DataFrame:
         """The ranking as it stood after ``load``."""
@@ -72,6 +70,8 @@ class RankingHistory:
 
 def keep_history(history: RankingHistory, loads: Iterable[tuple]) -> RankingHistory:
     """Add (load, rows) in order; loads that are in the history are skipped."""
+    loads = list(loads)
+    fold_loads(history.rankings, loads, history.locations, history.x)
     for load, rows, *_ in loads:
         history.add(load, rows)
     return history

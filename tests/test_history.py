@@ -42,3 +42,10 @@ def test_runs_and_past_rankings_after_a_stop(spark, scratch, monkeypatch):
 
 def test_history_matches_sql(spark, sf001):
     assert_same(history.ranking_history_job(spark, sf001), duck(sf001), history.RANKING_HISTORY_JOB_SQL)
+
+
+def test_a_load_stores_only_ranks_that_change_hands(spark, scratch):
+    loads = [(n, detections(spark, rows)) for n, rows in LOADS.items()]
+    found = history.keep_history(history.RankingHistory(spark, scratch, locations(spark, [(1, "x"), (2, "y")]), 2), loads)
+    # Load 2 leaves both ranks of location 1 and the one of location 2 as they were.
+    assert [spark.read.schema(found.SCHEMA).parquet(found.store.path("ranks", n)).count() for n in LOADS] == [2, 3, 0, 2]
