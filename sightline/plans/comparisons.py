@@ -18,7 +18,7 @@ from sightline.operators import ranking as R
 from sightline.plans.ranking_job import run_ranking_job
 from sightline.plans.reports import SURVIVORS_SQL_CTE, counts, known_counts
 from sightline.plans.tables import Tables
-from sightline.session import new_work_dir
+from sightline.session import new_work_dir, spread
 
 # Likelihood ratios from here on arise by chance in one case of a thousand.
 CHANCE_LIMIT = 10.83
@@ -31,12 +31,13 @@ def location_item_trend(spark: SparkSession, folder: str, x: int = 10) -> DataFr
     """Per known location, item and day: the count, the day before's, and moves in or out of the top ``x``.
 
     Every counted day gives one row for itself and one for the day after, so a single
-    aggregation brings both days together, without a join.
+    aggregation brings both days together, without a join. The counts are dealt out by location
+    once, for the match with the known locations, the ranking and that aggregation.
     """
     t = Tables(spark, folder)
     timed = D.dedup_detections(t.detections_with(TS), D.TIMED_SURVIVOR_ORDER).where(F.col(TS).isNotNull())
     daily = timed.groupBy(LOC, utc_day(F.col(TS)).alias("day"), ITEM).agg(F.count(F.lit(1)).alias(CNT))
-    daily = L.keep_known(daily, t.locations)
+    daily = L.keep_known(spread(daily, LOC), t.locations)
     last_day = daily.agg(F.max("day")).scalar()
     top = F.col(R.RANK_NO) <= x
 

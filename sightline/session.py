@@ -69,3 +69,13 @@ def staged(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` over as many tasks as ``spark.sql.shuffle.partitions`` says.
+
+    By default, Spark merges shuffle partitions up to a size in compressed bytes. Rows of a few numbers
+    compress so well that one task could then have tens of millions of them to sort. Partitions
+    of a given number are not merged, and later steps by the same keys keep them.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

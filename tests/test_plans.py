@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from sightline.plans import comparisons as K
 from sightline.plans import reports as P
 
 
@@ -73,3 +74,10 @@ def test_salted_ranking_spreads_a_location_over_its_buckets(spark, sf01):
     # First phase shuffled by (location, salt bucket), second by location; both cut by a group limit.
     assert re.search(r"hashpartitioning\(geographical_location_oid#\d+L, salt#\d+L", text)
     assert text.count("WindowGroupLimit") >= 6
+
+
+def test_trend_deals_out_its_counts_by_location_once(spark, sf01):
+    text = plan_text(K.location_item_trend(spark, sf01))
+    # The ranking by day and the sums over two days follow the partitions of that shuffle.
+    assert re.search(r"hashpartitioning\(geographical_location_oid#\d+L, \d+\), REPARTITION_BY_NUM", text)
+    assert not re.search(r"hashpartitioning\(geographical_location_oid#\d+L, day#\d+, \d+\)", text)
