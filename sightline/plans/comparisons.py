@@ -214,17 +214,20 @@ def audited_ranking_job(spark: SparkSession, folder: str, x: int = 10) -> DataFr
     """Run the ranking job with its orphan table, and say per location what became of every input row.
 
     A row is a repeat of its detection, an orphan, part of a top ``x`` item, or part of
-    another item. Ranked and orphaned rows are counted from the tables as written.
+    another item. All are counted from the tables as written, so that the rows are deduplicated once.
     """
     t, work = Tables(spark, folder), new_work_dir(spark, "audited_ranking_job")
     paths = t.path("detections"), t.path("locations"), f"{work}/result"
-    top = run_ranking_job(spark, *paths, x, orphans_path=f"{work}/orphans").select(LOC, F.col(ITEM).alias("item"))
-    survivors = counts(t)
-    ranked = survivors.join(top, [survivors[LOC] == top[LOC], survivors[ITEM].eqNullSafe(top["item"])], "left_semi")
+    top = run_ranking_job(spark, *paths, x, orphans_path=f"{work}/orphans", survivors_path=f"{work}/survivors")
+    top = top.select(LOC, F.col(ITEM).alias("item"))
+    kept, orphans = spark.read.parquet(f"{work}/survivors"), spark.read.parquet(f"{work}/orphans")
+    items = C.item_counts(kept)
+    ranked = items.join(top, [items[LOC] == top[LOC], items[ITEM].eqNullSafe(top["item"])], "left_semi")
+    number = F.count(F.lit(1)).alias(CNT)
     parts = {
-        "input_rows": t.detections.groupBy(LOC).agg(F.count(F.lit(1)).alias(CNT)),
-        "survivors": survivors,
-        "orphan_rows": spark.read.parquet(f"{work}/orphans").groupBy(LOC).agg(F.count(F.lit(1)).alias(CNT)),
+        "input_rows": t.detections.groupBy(LOC).agg(number),
+        "survivors": kept.groupBy(LOC).agg(number),
+        "orphan_rows": orphans.groupBy(LOC).agg(number),
         "ranked_rows": ranked,
     }
     stacked = None

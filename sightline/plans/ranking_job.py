@@ -62,12 +62,14 @@ def run_ranking_job(
     x: int = 10,
     salt_buckets: int | None = None,
     orphans_path: str | None = None,
+    survivors_path: str | None = None,
 ) -> DataFrame:
     """Run the job and return the written result, read back with its fixed schema.
 
     Both inputs are checked against their file schemas before anything runs.
     With ``orphans_path``, the surviving detections whose location is null or
-    unknown are written there too, beside the ranking.
+    unknown are written there too, beside the ranking. Both then derive from the
+    survivors as written to ``survivors_path``, or to a work folder without one.
     """
     inputs = [detections_path, locations_path]
     check_output_path(output_path, inputs)
@@ -78,7 +80,7 @@ def run_ranking_job(
     survivors = D.dedup_detections(detections.select(LOC, DET, ITEM))
     if orphans_path:
         # Both outputs derive from the survivors, so they are written once.
-        kept = new_work_dir(spark, "survivors")
+        kept = survivors_path or new_work_dir(spark, "survivors")
         survivors.write.parquet(kept)
         survivors = spark.read.schema(survivors.schema).parquet(kept)
         L.orphan_detections(survivors, locations).write.mode("overwrite").parquet(orphans_path)

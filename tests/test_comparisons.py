@@ -8,6 +8,7 @@ import pytest
 from conftest import assert_same, duck
 from helpers import detections, full_detections, locations
 
+from sightline.operators import dedup as D
 from sightline.plans import comparisons as K
 
 WITH_SQL = ["location_item_trend", "top_x_items_per_area", "reconcile_shard_counts", "confused_items", "audited_ranking_job"]
@@ -72,3 +73,11 @@ def test_audit_accounts_for_every_row(spark, scratch):
     folder = saved(scratch, detections(spark, rows), locations(spark, [(1, "a"), (1, "b")]))
     got = {tuple(r) for r in K.audited_ranking_job(spark, folder, x=1).collect()}
     assert got == {(1, 3, 0, 0, 2, 1), (2, 2, 1, 1, 0, 0), (None, 2, 1, 1, 0, 0)}
+
+
+def test_audit_deduplicates_the_rows_once(spark, scratch, monkeypatch):
+    calls, dedup = [], D.dedup_detections
+    monkeypatch.setattr(D, "dedup_detections", lambda *args: calls.append(args) or dedup(*args))
+    folder = saved(scratch, detections(spark, [(1, 1, "cat"), (1, 1, "dog")]), locations(spark, [(1, "a")]))
+    assert [tuple(r) for r in K.audited_ranking_job(spark, folder).collect()] == [(1, 2, 1, 0, 1, 0)]
+    assert len(calls) == 1
