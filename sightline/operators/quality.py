@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sightline.columns import BATCH, CAM, DET, ITEM, LOC, RECEIVED, TS
 from sightline.functions.text import normalized_item_name
 from sightline.functions.timebins import epoch_millis
+from sightline.session import spread
 
 # Validation checks in the order they are applied; a row's reason is the first it fails.
 QUARANTINE_CHECKS: tuple[tuple[str, str], ...] = (
@@ -98,22 +99,16 @@ def batch_quality_profile(detections: DataFrame, batches: DataFrame, delay_ms: i
         F.sum(F.col(DET).isNull().cast("bigint")).alias("null_id_rows"),
         F.sum(F.col(TS).isNull().cast("bigint")).alias("null_time_rows"),
     )
-    # First batch of every id, and whether the first load already had it. Only
-    # detection ids that occur in the batches matter, so the detections are
-    # semi-joined to the batch ids before their ids are made distinct: when the
-    # batch ids fit a broadcast, the large table is only scanned and probed.
-    id_batches = batches.where(F.col(DET).isNotNull()).select(DET, BATCH).distinct()
-    batch_ids = id_batches.select(DET).distinct()
-    loaded = (
-        detections.select(DET)
-        .join(batch_ids, DET, "left_semi")
-        .distinct()
-        .withColumn("_loaded", F.lit(True))
-    )
+    # First batch of every id, and whether the first load already had it. The ids of both tables are
+    # stacked and dealt out once, so that they meet without a join. A row without a batch is a loaded id.
+    loaded = detections.select(DET, F.lit(None).cast("bigint").alias(BATCH))
+    delivered = batches.select(DET, BATCH).where(F.col(BATCH).isNotNull())
+    ids = spread(delivered.union(loaded).where(F.col(DET).isNotNull()), DET).distinct()
+    same_id = Window.partitionBy(DET)
+    new = (F.col(BATCH) == F.min(BATCH).over(same_id)) & ~F.bool_or(F.col(BATCH).isNull()).over(same_id)
     status = (
-        id_batches.withColumn("_first", F.min(BATCH).over(Window.partitionBy(DET)))
-        .join(loaded, DET, "left")
-        .withColumn("_new", (F.col(BATCH) == F.col("_first")) & F.col("_loaded").isNull())
+        ids.withColumn("_new", new)
+        .where(F.col(BATCH).isNotNull())
         .groupBy(BATCH)
         .agg(
             F.sum(F.col("_new").cast("bigint")).alias("new_ids"),

@@ -76,6 +76,15 @@ def test_salted_ranking_spreads_a_location_over_its_buckets(spark, sf01):
     assert text.count("WindowGroupLimit") >= 6
 
 
+def test_ids_of_batches_and_first_load_are_dealt_out_once(spark, sf01):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(P.batch_quality_profile(spark, sf01))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(set(re.findall(r"hashpartitioning\(detection_oid#\d+L[^\]]*plan_id=\d+", text))) == 1
+
+
 def test_trend_deals_out_its_counts_by_location_once(spark, sf01):
     text = plan_text(K.location_item_trend(spark, sf01))
     # The ranking by day and the sums over two days follow the partitions of that shuffle.
