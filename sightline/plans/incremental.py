@@ -53,18 +53,24 @@ def drop_counted(survivors: DataFrame, counted_ids: DataFrame) -> DataFrame:
     return survivors.join(seen, survivors[DET].eqNullSafe(seen["_seen"]), "left_anti")
 
 
+# Each load runs its tasks over the counts again, so small count tables are kept in few partitions.
+COUNTS_PER_TASK = 100_000
+
+
 def counts_by_load(new: DataFrame, previous: DataFrame | None, last: int | None, locations: DataFrame | None) -> DataFrame:
     """What each load adds per (location, item), after the counts ``previous`` as of ``last``, laid out by location.
 
     ``known`` says whether the location is in ``locations``.
     """
-    added = new.groupBy(LOC, ITEM, LOAD).agg(F.count(F.lit(1)).alias(CNT))
+    added, most = new.groupBy(LOC, ITEM, LOAD).agg(F.count(F.lit(1)).alias(CNT)), new.count()
     if previous is not None:
         added = added.union(previous.select(LOC, ITEM, F.lit(last).cast("int"), CNT))
+        most += previous.count()
+    tasks = min(int(new.sparkSession.conf.get("spark.sql.shuffle.partitions")), most // COUNTS_PER_TASK + 1)
     if locations is None:
-        return added.withColumn("known", F.lit(False)).repartition(LOC)
+        return added.withColumn("known", F.lit(False)).repartition(tasks, LOC)
     ids = L.location_ids(locations).withColumn("known", F.lit(True))
-    return added.join(ids, LOC, "left").withColumn("known", F.col("known").isNotNull()).repartition(LOC)
+    return added.join(ids, LOC, "left").withColumn("known", F.col("known").isNotNull()).repartition(tasks, LOC)
 
 
 def counts_after(added: DataFrame, load: int) -> DataFrame:
@@ -99,7 +105,9 @@ def fold_loads(
             if locations is not None:
                 store.write("ranking", load, R.top_x_items(counts.where("known"), x))
                 if write_orphans:
-                    store.write("orphans", load, L.orphan_detections(rows, locations))
+                    # Of the known locations, only those in this load are sent to every task.
+                    places = added.where((F.col(LOAD) == load) & F.col("known"))
+                    store.write("orphans", load, L.orphan_detections(rows, places))
             store.commit(load)
     finally:
         added.unpersist()

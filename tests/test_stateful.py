@@ -115,6 +115,16 @@ def test_counts_and_rankings_need_no_shuffle_for_each_load(spark):
     added.unpersist()
 
 
+def test_few_counts_are_kept_in_few_partitions(spark, monkeypatch):
+    new = detections(spark, [(n, n, "a") for n in range(20)]).withColumn("load", F.lit(3))
+    for per_task, partitions in ((100, 1), (10, 3)):
+        monkeypatch.setattr(incremental, "COUNTS_PER_TASK", per_task)
+        added = incremental.counts_by_load(new, None, None, locations(spark, [(1, "p")])).persist()
+        assert added.count() == 20
+        assert added.rdd.getNumPartitions() == partitions
+        added.unpersist()
+
+
 def test_stream_counts_and_restart(spark, scratch):
     feed = write_feed(spark, f"{scratch}/feed", [1, 2])
     work = f"{scratch}/work"
