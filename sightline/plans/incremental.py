@@ -36,7 +36,7 @@ from sightline.operators import dedup as D
 from sightline.operators import locations as L
 from sightline.operators import ranking as R
 from sightline.plans.tables import Tables
-from sightline.session import build_session, new_work_dir, staged
+from sightline.session import build_session, new_work_dir, spread_rows, staged
 from sightline.sources.parquet import read_detection_batches, read_detections, read_locations
 from sightline.streaming.store import LOAD, LoadStore, first_held
 
@@ -62,7 +62,9 @@ def counts_by_load(new: DataFrame, previous: DataFrame | None, last: int | None,
 
     ``known`` says whether the location is in ``locations``.
     """
-    added, most = new.groupBy(LOC, ITEM, LOAD).agg(F.count(F.lit(1)).alias(CNT)), new.count()
+    most = new.count()
+    rows = spread_rows(new.select(LOC, ITEM, LOAD), most, LOC, ITEM)
+    added = rows.groupBy(LOC, ITEM, LOAD).agg(F.count(F.lit(1)).alias(CNT))
     if previous is not None:
         added = added.union(previous.select(LOC, ITEM, F.lit(last).cast("int"), CNT))
         most += previous.count()

@@ -71,6 +71,19 @@ def staged(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Small enough to sort twice at once in a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+
+
+def spread_rows(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, which has about ``rows`` rows, dealt out by ``keys`` over as many tasks as these rows need.
+
+    As with ``spread``, partitions are not merged. A task's memory stays the same however many rows there
+    are, and a few rows take one task.
+    """
+    return df.repartition(rows // ROWS_PER_TASK + 1, *keys)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` dealt out by ``keys`` over as many tasks as ``spark.sql.shuffle.partitions`` says.
 

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.columns import BATCH, CNT, DET, ITEM, LOC, TS
-from sightline.functions.ordering import keep_first
+from sightline.functions.ordering import asc_nulls_last, keep_first
+from sightline.session import spread_rows
 
 LOAD = "load"
 
@@ -153,10 +154,14 @@ def first_held(loads: dict[int, DataFrame], columns: Iterable[str], order: Itera
     """One row per detection id of all ``loads``, with the earliest ``load`` that holds it.
 
     Within that load, it is the row with the smallest ``order`` tuple, nulls last. However many
-    loads there are, each id is shuffled once.
+    loads there are, each id is shuffled once, to tasks of a bounded number of rows. Rows without an
+    id, of which there can be very many, are one detection and never meet in a task.
     """
     rows = None
     for load, part in loads.items():
         part = part.select(*columns, F.lit(load).cast("int").alias(LOAD))
         rows = part if rows is None else rows.union(part)
-    return keep_first(rows, [DET], (LOAD, *order))
+    order = (LOAD, *order)
+    named = spread_rows(rows.where(F.col(DET).isNotNull()), rows.count(), DET)
+    unnamed = rows.where(F.col(DET).isNull()).orderBy(*asc_nulls_last(order)).limit(1)
+    return keep_first(named, [DET], order).union(unnamed)

@@ -10,13 +10,14 @@ from helpers import detections, locations
 from pyspark.sql import functions as F
 from test_plans import plan_text
 
-from sightline.columns import BATCH, BATCH_SCHEMA
+from sightline import session
+from sightline.columns import BATCH, BATCH_SCHEMA, DET, ITEM, LOC
 from sightline.operators.ranking import top_x_items
 from sightline.plans import incremental
 from sightline.plans.incremental import batch_loads, fold_load, run_incremental
 from sightline.streaming import jobs as S
 from sightline.streaming.source import land_batches
-from sightline.streaming.store import LoadStore
+from sightline.streaming.store import LoadStore, first_held
 
 HOUR = 3_600_000
 T0 = 1_796_083_200_000  # 2026-12-01T00:00:00Z
@@ -56,6 +57,15 @@ def write_feed(spark, folder, batches, files=1):
     return folder
 
 
+def test_more_detections_mean_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    ids = spark.range(2000).select(F.lit(1).alias(LOC), F.expr("if(id < 500, null, id)").alias(DET), F.lit("car").alias(ITEM))
+    found = first_held({0: ids.where(f"{DET} is null or {DET} < 1500"), 1: ids}, (LOC, DET, ITEM), (LOC, ITEM))
+    sizes = [n for _, n in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1501 and max(sizes) < 200
+    assert rows(found.where(f"{DET} is null or {DET} in (500, 1500)").select(DET, "load")) == [(1500, 1), (500, 0), (None, 0)]
+
+
 def test_fold_counts_each_id_once_and_skips_committed_loads(spark, scratch):
     store = LoadStore(spark, f"{scratch}/state")
     first = detections(spark, [(1, 1, "a"), (1, 2, "b"), (2, 3, "a")])
